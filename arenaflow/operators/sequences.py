@@ -22,6 +22,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows whose bucket is null (no time) share the lowest bucket, so they come
+# first and survive the equi-joins on the bucket.
+_NULL_BUCKET = -(2**63)
+
+
+def _bucket_of(bucket: Column) -> Column:
+    return F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET))
+
 
 def ordinal(
     rows: DataFrame,
@@ -37,7 +45,7 @@ def ordinal(
     first).  Ties within ``order`` are broken arbitrarily.
     """
     keys = list(keys)
-    bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = rows.withColumn("_bucket", _bucket_of(bucket))
     counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_bucket")).rowsBetween(
         Window.unboundedPreceding, -1
@@ -76,3 +84,49 @@ def rolling_sums(
     frame = Window.partitionBy(*keys, "blk").orderBy(ordinal_col).rowsBetween(-(n - 1), 0)
     out = spread.select("*", *[agg.over(frame).alias(name) for name, agg in sums.items()])
     return out.where(F.col("own")).drop("blk", "own")
+
+
+def earlier_sums(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    sums: dict[str, Column],
+) -> DataFrame:
+    """Add, per row, aggregates over the rows of its key that come strictly before it.
+
+    Rows tied on every ``order`` column are not before one another.  ``sums``
+    maps output names to column expressions that are summed (use
+    ``F.lit(1)`` for a count).  The work is split like :func:`ordinal`: one
+    row per (key, order values) is aggregated, prefix sums run over the
+    buckets of a key and inside each (key, bucket) cell, and the result is
+    joined back on (key, order values).
+    """
+    keys, order = list(keys), list(order)
+    names = list(sums)
+    groups = rows.withColumn("_bucket", _bucket_of(bucket)).groupBy(*keys, "_bucket", *order).agg(
+        *[F.sum(expr).alias(f"_g_{n}") for n, expr in sums.items()]
+    )
+    totals = groups.groupBy(*keys, "_bucket").agg(*[F.sum(f"_g_{n}").alias(f"_b_{n}") for n in names])
+    before_bucket = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_bucket")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    base = totals.select(
+        *keys, "_bucket", *[F.coalesce(F.sum(f"_b_{n}").over(before_bucket), F.lit(0)).alias(f"_base_{n}") for n in names]
+    )
+    before_group = Window.partitionBy(*keys, "_bucket").orderBy(*[F.asc_nulls_first(c) for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = groups.select(
+        *keys, "_bucket", *order,
+        *[F.coalesce(F.sum(f"_g_{n}").over(before_group), F.lit(0)).alias(f"_in_{n}") for n in names],
+    )
+    prefix = within.join(base, [*keys, "_bucket"]).select(
+        *keys, *order, *[(F.col(f"_base_{n}") + F.col(f"_in_{n}")).alias(n) for n in names]
+    )
+    cond = F.lit(True)
+    left = rows.alias("_l")
+    right = prefix.alias("_r")
+    for c in keys + order:
+        cond = cond & F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+    return left.join(right, cond, "left").select("_l.*", *[F.col(f"_r.{n}").alias(n) for n in names])

@@ -32,12 +32,13 @@ def _win_rate_of_known(win: str = "win") -> Column:
 # --------------------------------------------------------------------------
 
 
-def champion_stats(features: DataFrame) -> DataFrame:
+def champion_stats(features: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per champion: games, win rate, and rounded mean kills, deaths, assists, KDA, GPM, DPM.
 
-    A null result is left out of the win rate; a champion with none has a null rate.
+    A null result is left out of the win rate; a champion with none has a null
+    rate.  ``by`` adds grouping columns (such as the ingest date) in front.
     """
-    return features.groupBy("champion_name").agg(
+    return features.groupBy(*by, "champion_name").agg(
         F.count(F.lit(1)).alias("games_played"),
         _win_rate_of_known().alias("win_rate"),
         _r2(M.exact_mean_int("kills")).alias("avg_kills"),
@@ -49,9 +50,9 @@ def champion_stats(features: DataFrame) -> DataFrame:
     )
 
 
-def position_stats(features: DataFrame) -> DataFrame:
+def position_stats(features: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per position (null and '' are separate groups): games, win rate, mean KDA and GPM."""
-    return features.groupBy("position").agg(
+    return features.groupBy(*by, "position").agg(
         F.count(F.lit(1)).alias("games_played"),
         _win_rate_of_known().alias("win_rate"),
         _r2(M.exact_mean_2dp("kda_calculated")).alias("avg_kda"),
@@ -65,7 +66,7 @@ def all_time_champion_stats(lake: DataFrame) -> DataFrame:
     return champion_stats(rows)
 
 
-def match_summary(clean_rows: DataFrame, created_at: Column | None = None) -> DataFrame:
+def match_summary(clean_rows: DataFrame, created_at: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per match: blue and red sums of kills, deaths, assists, gold and damage.
 
     One pass with conditional sums.  A side without rows sums to 0; rows of
@@ -80,7 +81,7 @@ def match_summary(clean_rows: DataFrame, created_at: Column | None = None) -> Da
     for team, prefix in ((quality.BLUE, "blue"), (quality.RED, "red")):
         aggs += [side_sum(team, col).alias(f"{prefix}_{name}") for name, col in stats.items()]
     aggs.append(F.count(F.lit(1)).alias("total_players"))
-    out = clean_rows.groupBy("match_id", "match_timestamp", "match_duration", "match_date").agg(*aggs)
+    out = clean_rows.groupBy(*by, "match_id", "match_timestamp", "match_duration", "match_date").agg(*aggs)
     return out.withColumn("created_at", created_at if created_at is not None else F.current_timestamp())
 
 

@@ -1,0 +1,210 @@
+"""Replay an archived topic log as a stream with Kafka-like offsets.
+
+The archive is a Parquet table with the columns of a Kafka record
+(``topic, partition, offset, timestamp, value``).  Registered as the
+``topic_archive`` format, it streams one topic with per-partition offsets, the
+options of the Kafka source, and one Spark task per offset range:
+
+* ``startingOffsets``: ``earliest`` or JSON ``{"<partition>": <offset>}``;
+  partitions not named start at their earliest offset.
+* ``maxOffsetsPerTrigger``: at most this many messages per micro-batch, spread
+  over partitions in proportion to their backlog.
+* ``maxOffsetsPerSplit``: largest offset range read by one task.
+
+The same pipelines run unchanged on a live broker with
+``readStream.format("kafka")`` and the same options.  Offsets are dense per
+partition, as on a broker, so an offset range of n holds n messages.
+
+Batch sizes are capped from the reader's own position, saved at every trigger
+to ``progressPath`` (a file under the query's checkpoint folder) so that a
+restarted query continues from where the last planned batch ended.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+FORMAT = "topic_archive"
+
+# Columns of a topic record, in order.  This module is shipped to the Python
+# workers by value, so it imports nothing from the rest of the package.
+COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
+
+
+class OffsetRange(InputPartition):
+    """Offsets ``[start, end)`` of one topic partition."""
+
+    def __init__(self, partition: int, start: int, end: int):
+        self.partition = partition
+        self.start = start
+        self.end = end
+
+
+def _offsets(d: dict) -> dict[int, int]:
+    return {int(k): int(v) for k, v in d.items()}
+
+
+def _json_offsets(d: dict[int, int]) -> dict[str, int]:
+    return {str(k): int(v) for k, v in sorted(d.items())}
+
+
+class TopicArchiveReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        self.topic = options.get("topic", "game_matches")
+        self.starting = options.get("startingOffsets", "earliest")
+        cap = options.get("maxOffsetsPerTrigger")
+        self.cap = int(cap) if cap else None
+        self.split = int(options.get("maxOffsetsPerSplit", 1_000_000))
+        self.progress_path = options.get("progressPath")
+        self._pos: dict[int, int] | None = None
+
+    # -- archive metadata -------------------------------------------------
+    def _bounds(self) -> dict[int, tuple[int, int]]:
+        """Earliest offset and log end (last offset + 1) of each partition."""
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        table = ds.dataset(self.path, format="parquet").to_table(
+            columns=["partition", "offset"], filter=pc.field("topic") == self.topic
+        )
+        grouped = table.group_by("partition").aggregate([("offset", "min"), ("offset", "max")])
+        return {
+            int(p): (int(lo), int(hi) + 1)
+            for p, lo, hi in zip(
+                grouped["partition"].to_pylist(), grouped["offset_min"].to_pylist(), grouped["offset_max"].to_pylist()
+            )
+        }
+
+    # -- progress ----------------------------------------------------------
+    def _save(self, pos: dict[int, int]) -> None:
+        self._pos = dict(pos)
+        if self.progress_path:
+            from pyarrow import fs
+
+            filesystem, path = fs.FileSystem.from_uri(self.progress_path)
+            filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            with filesystem.open_output_stream(path) as out:
+                out.write(json.dumps(_json_offsets(pos)).encode())
+
+    def _load(self) -> dict[int, int] | None:
+        if self._pos is not None:
+            return self._pos
+        if self.progress_path:
+            from pyarrow import fs
+
+            filesystem, path = fs.FileSystem.from_uri(self.progress_path)
+            if filesystem.get_file_info(path).type == fs.FileType.File:
+                with filesystem.open_input_stream(path) as f:
+                    self._pos = _offsets(json.loads(f.read().decode()))
+        return self._pos
+
+    # -- stream protocol ---------------------------------------------------
+    def _initial(self, bounds: dict[int, tuple[int, int]]) -> dict[int, int]:
+        start = {p: lo for p, (lo, _) in bounds.items()}
+        if self.starting != "earliest":
+            for p, off in _offsets(json.loads(self.starting)).items():
+                if p in start:
+                    start[p] = max(min(off, bounds[p][1]), bounds[p][0])
+        return start
+
+    def initialOffset(self) -> dict:
+        # Spark may ask for the latest offset first; the position then
+        # already starts here, so it is not reset.
+        start = self._initial(self._bounds())
+        if self._load() is None:
+            self._save(start)
+        return _json_offsets(start)
+
+    def latestOffset(self) -> dict:
+        bounds = self._bounds()
+        ends = {p: hi for p, (_, hi) in bounds.items()}
+        pos = self._load()
+        if pos is None:
+            pos = self._initial(bounds)
+        target = ends if self.cap is None else _advance(pos, ends, self.cap)
+        self._save(target)
+        return _json_offsets(target)
+
+    def partitions(self, start: dict, end: dict) -> list[OffsetRange]:
+        lo, hi = _offsets(start), _offsets(end)
+        ranges = []
+        for p in sorted(hi):
+            s, e = lo.get(p, hi[p]), hi[p]
+            while s < e:
+                ranges.append(OffsetRange(p, s, min(e, s + self.split)))
+                s += self.split
+        return ranges
+
+    def read(self, partition: OffsetRange) -> Iterator:
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        cond = (
+            (pc.field("topic") == self.topic)
+            & (pc.field("partition") == partition.partition)
+            & (pc.field("offset") >= partition.start)
+            & (pc.field("offset") < partition.end)
+        )
+        scanner = ds.dataset(self.path, format="parquet").scanner(
+            columns=COLUMNS, filter=cond
+        )
+        for batch in scanner.to_batches():
+            if batch.num_rows:
+                yield batch
+
+    def commit(self, end: dict) -> None:
+        return None
+
+
+def _advance(pos: dict[int, int], ends: dict[int, int], cap: int) -> dict[int, int]:
+    """Move ``pos`` towards ``ends`` by at most ``cap`` offsets in total.
+
+    The budget is shared in proportion to each partition's backlog, the
+    remainder going to partitions in order; every partition with a backlog
+    moves when the budget allows.
+    """
+    backlog = {p: max(0, ends[p] - pos.get(p, ends[p])) for p in ends}
+    total = sum(backlog.values())
+    if total <= cap:
+        return {p: pos.get(p, ends[p]) + backlog[p] for p in ends}
+    share = {p: (backlog[p] * cap) // total for p in ends}
+    left = cap - sum(share.values())
+    for p in sorted(ends):
+        if left == 0:
+            break
+        if share[p] < backlog[p]:
+            share[p] += 1
+            left -= 1
+    return {p: pos.get(p, ends[p]) + share[p] for p in ends}
+
+
+class TopicArchiveSource(DataSource):
+    """``topic_archive`` format: a Parquet topic log read as a stream."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self) -> str:
+        return "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return TopicArchiveReader(self.options)
+
+
+def register(spark) -> None:
+    """Make the ``topic_archive`` format available in this session.
+
+    The reader runs in Python workers; pickling this module by value ships it
+    with the source, so the workers need no copy of the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(TopicArchiveSource)
