@@ -164,3 +164,22 @@ def exact_mean_int(value: Column | str) -> Column:
     """Mean of integers as one exact long sum divided once."""
     v = _c(value)
     return F.try_divide(F.sum(v.cast("long")).cast("double"), F.count(v).cast("double"))
+
+
+def rounded_mean(value: Column | str, places: int = 2, precision: int = 6) -> Column:
+    """Mean rounded half away from zero to ``places``, independent of summation order.
+
+    Each value is fixed to ``precision`` decimals as an integer number of units,
+    the units are summed exactly as a long, and the mean is rounded with
+    integer arithmetic; averaging doubles would let the partitioning decide
+    which way an exact tie such as 2.305 goes.
+    """
+    v = _c(value)
+    factor = 10**precision
+    units = F.sum(F.round(F.round(v, precision) * F.lit(float(factor))).cast("long"))
+    n = F.count(v).cast("long")
+    step = F.lit(10 ** (precision - places)).cast("long")
+    num = F.abs(units) * 2 + n * step
+    den = n * step * 2
+    magnitude = ((num - F.pmod(num, den)) / den).cast("long")
+    return F.try_divide((F.signum(units) * magnitude).cast("double"), F.lit(float(10**places)))

@@ -40,7 +40,7 @@ def player_career_stats(rows: DataFrame) -> DataFrame:
         F.sum(F.col("kills").cast("long")).alias("total_kills"),
         F.sum(F.col("deaths").cast("long")).alias("total_deaths"),
         F.sum(F.col("assists").cast("long")).alias("total_assists"),
-        F.round(F.avg(gpm), 2).alias("avg_gpm"),
+        M.rounded_mean(gpm).alias("avg_gpm"),
         F.min(t).alias("first_played"),
         F.max(t).alias("last_played"),
     )
@@ -62,7 +62,7 @@ def player_champion_mastery(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("win")).alias("wins"),
         _win_rate_of_known().alias("win_rate"),
-        F.round(F.avg(_ratio_kda(F.col("kills"), F.col("deaths"), F.col("assists"))), 2).alias("avg_kda"),
+        M.rounded_mean(_ratio_kda(F.col("kills"), F.col("deaths"), F.col("assists"))).alias("avg_kda"),
     )
     order = Window.partitionBy("summoner_name").orderBy(
         F.desc("games"), F.desc_nulls_last("win_rate"), F.asc("champion_name")
@@ -70,18 +70,23 @@ def player_champion_mastery(rows: DataFrame) -> DataFrame:
     return agg.withColumn("rank", F.row_number().over(order))
 
 
+#: Further content columns that break ties between games equal on the primary order.
+_TIEBREAK = [
+    "win", "team_id", "position", "gold_earned", "total_damage", "cs", "vision_score", "kda", "match_duration",
+    "match_timestamp", "match_date",
+]
+
+
 def player_recent_form(rows: DataFrame, window: int = 10) -> DataFrame:
     """For each game, KDA and win rate over the player's last ``window`` games up to it.
 
     Games are ordered by match time (ms above 1e12, else seconds), match id,
-    champion and counts, nulls first.
+    champion and counts, nulls first; the remaining content columns break
+    any tie, so the result is the same on every run.
     """
-    order = [
-        F.asc_nulls_first("_t"), F.asc_nulls_first("match_id"), F.asc_nulls_first("champion_name"),
-        F.asc_nulls_first("kills"), F.asc_nulls_first("deaths"), F.asc_nulls_first("assists"),
-    ]
+    order = [F.asc_nulls_first(c) for c in ["_t", "match_id", "champion_name", "kills", "deaths", "assists", *_TIEBREAK]]
     timed = rows.select(
-        "summoner_name", "match_id", "champion_name", "kills", "deaths", "assists", "win",
+        "summoner_name", "match_id", "champion_name", "kills", "deaths", "assists", *_TIEBREAK,
         M.epoch_millis("match_timestamp").alias("_t"),
     )
     numbered = sequences.ordinal(timed, ["summoner_name"], order, F.floor(F.col("_t") / F.lit(60_000)), "_k")
