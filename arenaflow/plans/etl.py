@@ -166,4 +166,4 @@ def _upsert_latest(
 ) -> None:
     """Upsert the latest ingest date's row of each key."""
     latest = keyed.one_per_key(rows.select("ingest_date", *columns), table.key, prefer=["ingest_date"])
-    table.upsert(spark, latest.drop("ingest_date"), columns, clock=clock or [])
+    table.upsert(spark, latest.drop("ingest_date"), columns, clock=clock or [], unique=True)

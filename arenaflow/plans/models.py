@@ -261,15 +261,19 @@ def complete_rows(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.where(cond)
 
 
-def forest_pipeline(num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> Pipeline:
+def forest_pipeline(num_trees: int = 100, max_depth: int = 10, seed: int = 42, node_memory_mb: int = 1024) -> Pipeline:
     """Random forest on the extended features.
 
-    MLlib has no minimum row count for splitting a node; ``minInstancesPerNode``
-    (a minimum per child) is left at its default.
+    Trees grow level by level, one pass over the data per group of nodes;
+    ``node_memory_mb`` sets how many node statistics one pass may gather
+    (more per pass means fewer passes), and node ids are cached between
+    passes.  MLlib has no minimum row count for splitting a node;
+    ``minInstancesPerNode`` (a minimum per child) is left at its default.
     """
     assembler = VectorAssembler(inputCols=EXTENDED_FEATURES, outputCol="features")
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed
+        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed,
+        maxMemoryInMB=node_memory_mb, cacheNodeIds=True,
     )
     return Pipeline(stages=[assembler, forest])
 

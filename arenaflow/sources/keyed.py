@@ -65,16 +65,19 @@ class KeyedTable:
         columns: Sequence[str],
         prefer: Sequence[str] = (),
         clock: Sequence[str] = (),
+        unique: bool = False,
     ) -> None:
         """Merge ``rows`` by key: their keys take the new row, all other rows stay.
 
         A new row equal to the stored one in every column but the ``clock``
         columns (write times) is skipped, so merging the same rows again
-        leaves the table untouched.  Only the buckets holding changed keys are
+        leaves the table untouched.  ``unique`` says ``rows`` already hold
+        one row per key, which saves a shuffle.  Only the buckets holding changed keys are
         rewritten.  The merged buckets are staged in a fresh folder first,
         because Spark cannot overwrite files it is reading.
         """
-        new = one_per_key(rows.select(*columns), self.key, prefer).withColumn(BUCKET, self._bucket())
+        picked = rows.select(*columns) if unique else one_per_key(rows.select(*columns), self.key, prefer)
+        new = picked.withColumn(BUCKET, self._bucket())
         if not self.exists(spark):
             sinks.write_partitions(new, self.path, [BUCKET])
             return

@@ -61,6 +61,7 @@ class TopicArchiveReader(DataSourceStreamReader):
         self.split = int(options.get("maxOffsetsPerSplit", 1_000_000))
         self.progress_path = options.get("progressPath")
         self._pos: dict[int, int] | None = None
+        self._cached: dict[int, tuple[int, int]] | None = None
 
     # -- archive metadata -------------------------------------------------
     def _bounds(self) -> dict[int, tuple[int, int]]:
@@ -120,9 +121,13 @@ class TopicArchiveReader(DataSourceStreamReader):
         return _json_offsets(start)
 
     def latestOffset(self) -> dict:
-        bounds = self._bounds()
-        ends = {p: hi for p, (_, hi) in bounds.items()}
         pos = self._load()
+        bounds = self._cached
+        # With a batch cap, the archive is listed again only when the backlog
+        # known from the last listing cannot fill the next batch.
+        if bounds is None or self.cap is None or pos is None or _backlog(pos, bounds) < self.cap:
+            bounds = self._cached = self._bounds()
+        ends = {p: hi for p, (_, hi) in bounds.items()}
         if pos is None:
             pos = self._initial(bounds)
         target = ends if self.cap is None else _advance(pos, ends, self.cap)
@@ -160,6 +165,10 @@ class TopicArchiveReader(DataSourceStreamReader):
         return None
 
 
+def _backlog(pos: dict[int, int], bounds: dict[int, tuple[int, int]]) -> int:
+    return sum(max(0, hi - pos.get(p, hi)) for p, (_, hi) in bounds.items())
+
+
 def _advance(pos: dict[int, int], ends: dict[int, int], cap: int) -> dict[int, int]:
     """Move ``pos`` towards ``ends`` by at most ``cap`` offsets in total.
 
