@@ -76,6 +76,22 @@ def _run(spark: SparkSession, job: str) -> str:
     return sinks.new_run_dir(spark, job)
 
 
+def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's output table; empty with ``schema`` when the job wrote nothing."""
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+RANGES = "batch_id bigint, partition int, first_offset bigint, last_offset bigint, messages bigint"
+MANIFEST = "batch_id bigint, processed_at timestamp, output_path string, message_count bigint, consumer_group string"
+DELIVERIES = "match_id string, partition int, offset bigint, participants int"
+SCORED = (
+    "match_id string, participant_id string, summoner_name string, win boolean, kills int, deaths int, "
+    "assists int, gold_earned int, win_probability double, prediction string"
+)
+
+
 # --------------------------------------------------------------------------
 # Live documents
 # --------------------------------------------------------------------------
@@ -85,7 +101,7 @@ def live_enrich_stream(spark: SparkSession, d: str) -> DataFrame:
     """Stream the topic into live documents (20 fields and ``@timestamp``) and return them."""
     run = _run(spark, "live_enrich_stream")
     ingest.run_until_caught_up(live.live_documents(spark, tables.table_path(d, "match_messages"), f"{run}/docs", run))
-    return spark.read.parquet(f"{run}/docs")
+    return _read_output(spark, f"{run}/docs", flatten.live_rows(_messages(spark, d)).schema)
 
 
 def champion_stats_live(spark: SparkSession, d: str) -> DataFrame:
@@ -189,7 +205,7 @@ def bounded_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Read the topic in micro-batches of at most 50 messages; per batch and partition, the range read."""
     run = _run(spark, "bounded_ingest")
     ingest.bounded_ingest(spark, tables.table_path(d, "match_messages"), f"{run}/ranges", run, BOUNDED_BATCH)
-    return spark.read.parquet(f"{run}/ranges").select("batch_id", "partition", "first_offset", "last_offset", "messages")
+    return _read_output(spark, f"{run}/ranges", RANGES)
 
 
 def _land(spark: SparkSession, d: str, job: str, starting="earliest") -> str:
@@ -210,9 +226,7 @@ def lake_landing(spark: SparkSession, d: str) -> DataFrame:
 def batch_manifest(spark: SparkSession, d: str) -> DataFrame:
     """The manifest rows written while landing the topic."""
     run = _land(spark, d, "batch_manifest")
-    return spark.read.parquet(f"{run}/manifest").select(
-        "batch_id", "processed_at", "output_path", "message_count", "consumer_group"
-    )
+    return _read_output(spark, f"{run}/manifest", MANIFEST)
 
 
 def stream_restart(spark: SparkSession, d: str) -> DataFrame:
@@ -224,7 +238,7 @@ def stream_restart(spark: SparkSession, d: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, d: str) -> DataFrame:
     run = _run(spark, "stream_dedup")
     ingest.run_until_caught_up(live.stream_dedup(spark, tables.table_path(d, "match_messages"), f"{run}/out", run))
-    return spark.read.parquet(f"{run}/out")
+    return _read_output(spark, f"{run}/out", DELIVERIES)
 
 
 def stream_champion_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -240,7 +254,7 @@ def stream_predict(spark: SparkSession, d: str) -> DataFrame:
     _train_and_save(spark, d, f"{run}/model")
     query = live.stream_predict(spark, tables.table_path(d, "match_messages"), f"{run}/model", f"{run}/out", run)
     ingest.run_until_caught_up(query)
-    return spark.read.parquet(f"{run}/out")
+    return _read_output(spark, f"{run}/out", SCORED)
 
 
 # --------------------------------------------------------------------------
