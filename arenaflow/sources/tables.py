@@ -56,8 +56,3 @@ def latest_ingest_date(lake: DataFrame) -> dt.date | None:
     """
     row = lake.agg(F.max("ingest_date").alias("d")).first()
     return None if row is None else row["d"]
-
-
-def ingest_dates(lake: DataFrame) -> list[dt.date]:
-    """Distinct ingest dates in order: one small aggregate (one value per day)."""
-    return [r["ingest_date"] for r in lake.select("ingest_date").distinct().orderBy("ingest_date").collect()]

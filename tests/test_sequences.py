@@ -93,9 +93,22 @@ def test_win_streaks_match_brute_force(spark):
     assert got == expected
 
 
-def test_sequence_plans_never_partition_by_player_alone(spark):
+def test_windows_over_rows_never_partition_by_player_alone(spark):
+    """Only the per-bucket count table may be windowed by the player alone.
+
+    Its size per player is bounded by the minutes in the data's time span;
+    windows over the rows themselves also partition by a bucket or block.
+    """
+    import re
+
     df = spark.createDataFrame(made_up_rows(50), COLUMNS)
-    plan = players.player_recent_form(df)._jdf.queryExecution().executedPlan().toString()
-    for line in plan.splitlines():
-        if "hashpartitioning(summoner_name" in line and "," not in line.split("hashpartitioning(")[1].split(")")[0]:
-            raise AssertionError(f"a shuffle keyed on the player alone: {line.strip()}")
+    for plan in (
+        players.player_recent_form(df)._jdf.queryExecution().executedPlan().toString(),
+        players.player_win_streaks(df)._jdf.queryExecution().executedPlan().toString(),
+    ):
+        windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+        assert windows
+        for partition_by, order_by in windows:
+            keys = [k.split("#")[0].strip() for k in partition_by.split(",") if k.strip()]
+            if keys in (["summoner_name"], ["summoner_name", "win"]):
+                assert order_by.startswith("_bucket"), (partition_by, order_by)
