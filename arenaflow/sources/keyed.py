@@ -79,7 +79,7 @@ class KeyedTable:
         picked = rows.select(*columns) if unique else one_per_key(rows.select(*columns), self.key, prefer)
         new = picked.withColumn(BUCKET, self._bucket())
         if not self.exists(spark):
-            sinks.write_partitions(new, self.path, [BUCKET])
+            sinks.write_partitions(new.hint("rebalance", BUCKET), self.path, [BUCKET])
             return
         old = spark.read.parquet(self.path)
         content = [c for c in columns if c not in clock]
@@ -98,4 +98,4 @@ class KeyedTable:
         merged.write.parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
         if not staged.isEmpty():
-            sinks.write_partitions(staged, self.path, [BUCKET])
+            sinks.write_partitions(staged.hint("rebalance", BUCKET), self.path, [BUCKET])

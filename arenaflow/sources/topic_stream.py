@@ -58,27 +58,46 @@ class TopicArchiveReader(DataSourceStreamReader):
         self.starting = options.get("startingOffsets", "earliest")
         cap = options.get("maxOffsetsPerTrigger")
         self.cap = int(cap) if cap else None
-        self.split = int(options.get("maxOffsetsPerSplit", 1_000_000))
+        self.split = int(options.get("maxOffsetsPerSplit", 50_000))
         self.progress_path = options.get("progressPath")
         self._pos: dict[int, int] | None = None
         self._cached: dict[int, tuple[int, int]] | None = None
 
     # -- archive metadata -------------------------------------------------
     def _bounds(self) -> dict[int, tuple[int, int]]:
-        """Earliest offset and log end (last offset + 1) of each partition."""
+        """Earliest offset and log end (last offset + 1) of each partition.
+
+        Row groups that hold a single topic and partition are answered from
+        their Parquet statistics alone; only mixed row groups are read, and
+        then only their three key columns.
+        """
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["partition", "offset"], filter=pc.field("topic") == self.topic
-        )
-        grouped = table.group_by("partition").aggregate([("offset", "min"), ("offset", "max")])
-        return {
-            int(p): (int(lo), int(hi) + 1)
-            for p, lo, hi in zip(
-                grouped["partition"].to_pylist(), grouped["offset_min"].to_pylist(), grouped["offset_max"].to_pylist()
-            )
-        }
+        bounds: dict[int, tuple[int, int]] = {}
+
+        def merge(p: int, lo: int, hi: int) -> None:
+            old = bounds.get(p)
+            bounds[p] = (lo, hi) if old is None else (min(old[0], lo), max(old[1], hi))
+
+        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+            for group in fragment.split_by_row_group():
+                stats = _group_stats(group)
+                if stats is not None:
+                    topic, part, lo, hi = stats
+                    if topic != self.topic:
+                        continue
+                    merge(part, lo, hi + 1)
+                    continue
+                table = group.to_table(columns=["topic", "partition", "offset"], filter=pc.field("topic") == self.topic)
+                if table.num_rows == 0:
+                    continue
+                grouped = table.group_by("partition").aggregate([("offset", "min"), ("offset", "max")])
+                for p, lo, hi in zip(
+                    grouped["partition"].to_pylist(), grouped["offset_min"].to_pylist(), grouped["offset_max"].to_pylist()
+                ):
+                    merge(int(p), int(lo), int(hi) + 1)
+        return bounds
 
     # -- progress ----------------------------------------------------------
     def _save(self, pos: dict[int, int]) -> None:
@@ -165,6 +184,21 @@ class TopicArchiveReader(DataSourceStreamReader):
         return None
 
 
+def _group_stats(group) -> tuple[str, int, int, int] | None:
+    """(topic, partition, min offset, max offset) of a row group holding one topic and partition."""
+    meta = group.metadata.row_group(0) if group.metadata.num_row_groups == 1 else None
+    if meta is None:
+        return None
+    cols = {meta.column(i).path_in_schema: meta.column(i).statistics for i in range(meta.num_columns)}
+    t, p, o = cols.get("topic"), cols.get("partition"), cols.get("offset")
+    if any(x is None or not x.has_min_max for x in (t, p, o)) or t.null_count or p.null_count or o.null_count:
+        return None
+    if t.min != t.max or p.min != p.max:
+        return None
+    topic = t.min.decode() if isinstance(t.min, bytes) else t.min
+    return topic, int(p.min), int(o.min), int(o.max)
+
+
 def _backlog(pos: dict[int, int], bounds: dict[int, tuple[int, int]]) -> int:
     return sum(max(0, hi - pos.get(p, hi)) for p, (_, hi) in bounds.items())
 
