@@ -118,17 +118,13 @@ def win_rate_over_time(live: DataFrame) -> DataFrame:
 def pick_rates(live: DataFrame) -> DataFrame:
     """Share of all matches in which each champion appears.
 
-    The all-match total is one aggregate row, joined to the per-champion rows
-    through a broadcast of that single row.
+    The all-match total is a scalar subquery: computed once, then used as a
+    constant, with no join.
     """
     rows = live.where(F.col("match_id").isNotNull() & F.col("champion_name").isNotNull())
     per_champion = rows.groupBy("champion_name").agg(F.count_distinct("match_id").alias("matches"))
-    total = rows.agg(F.count_distinct("match_id").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        per_champion.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .select("champion_name", "matches", M.pct(F.col("matches"), F.col("_total")).alias("pick_rate"))
-    )
+    total = rows.agg(F.count_distinct("match_id")).scalar()
+    return per_champion.select("champion_name", "matches", M.pct(F.col("matches"), total).alias("pick_rate"))
 
 
 def time_of_day_heatmap(live: DataFrame) -> DataFrame:

@@ -203,16 +203,15 @@ def load_model(path: str) -> PipelineModel:
 # --------------------------------------------------------------------------
 
 
-def _codes(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """0-based rank of each distinct non-null value in binary order.
+def _code(rows: DataFrame, column: str) -> Column:
+    """0-based rank of a value among the distinct non-null values of ``column``, in binary order.
 
-    The ranking window runs over the distinct values only (one per champion
-    or role), not over the rows.
+    The sorted distinct values (one per champion or role) are gathered by a
+    partial aggregate into one array, used as a scalar subquery; no row is
+    joined or moved to a single task.
     """
-    from pyspark.sql import Window
-
-    distinct = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    return distinct.select(column, (F.row_number().over(Window.orderBy(column)) - 1).cast("int").alias(name))
+    names = rows.select(F.array_sort(F.collect_set(column))).scalar()
+    return (F.array_position(names, F.col(column)) - 1).cast("int")
 
 
 def extended_features(lake: DataFrame) -> DataFrame:
@@ -235,14 +234,11 @@ def extended_features(lake: DataFrame) -> DataFrame:
     def mean(total: str) -> Column:
         return F.coalesce(F.try_divide(F.col(total).cast("double"), F.col("_n")), F.lit(0.0))
 
-    champions = _codes(rows, "champion_name", "champion_id")
-    roles = _codes(rows, "position", "role_encoded")
-    coded = history.join(champions, "champion_name", "left").join(roles, "position", "left")
-    return coded.select(
+    return history.select(
         "match_id",
         "summoner_name",
-        "champion_id",
-        "role_encoded",
+        _code(rows, "champion_name").alias("champion_id"),
+        _code(rows, "position").alias("role_encoded"),
         mean("_k").alias("avg_kills"),
         mean("_d").alias("avg_deaths"),
         mean("_a").alias("avg_assists"),

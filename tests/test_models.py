@@ -80,3 +80,32 @@ def test_summary_adds_up(spark, small_dir):
     s = jobs.prediction_summary(spark, small_dir).first()
     assert s["predicted_wins"] + s["predicted_losses"] == s["cases"]
     assert abs(s["win_pct"] + s["loss_pct"] - 100.0) < 1e-9
+
+
+def brute_auc(pairs):
+    """Share of (positive, negative) pairs ranked correctly, ties counting one half."""
+    pos = [p for p, y in pairs if y == 1.0]
+    neg = [p for p, y in pairs if y == 0.0]
+    score = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    return score / (len(pos) * len(neg))
+
+
+def test_classifier_metrics_against_brute_force(spark):
+    # Made-up scores with ties and both classes.
+    rows = [(0.9, 1.0), (0.8, 1.0), (0.8, 0.0), (0.6, 0.0), (0.6, 1.0), (0.55, 0.0), (0.3, 1.0), (0.2, 0.0), (0.2, 0.0)]
+    scored = spark.createDataFrame(rows, "win_probability double, label double")
+    m = models.classifier_metrics(scored, "made-up").first()
+    assert abs(m["roc_auc"] - brute_auc(rows)) < 1e-12
+    tp = sum(1 for p, y in rows if p >= 0.5 and y == 1.0)
+    fp = sum(1 for p, y in rows if p >= 0.5 and y == 0.0)
+    fn = sum(1 for p, y in rows if p < 0.5 and y == 1.0)
+    assert m["precision"] == tp / (tp + fp) and m["recall"] == tp / (tp + fn)
+
+
+def test_feature_importance_is_a_ranking(spark, small_dir):
+    rows = jobs.feature_importance(spark, small_dir).collect()
+    assert sorted(r["feature"] for r in rows) == sorted(models.EXTENDED_FEATURES)
+    assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-9
+    assert sorted(r["rank"] for r in rows) == list(range(1, 10))
+    ranked = sorted(rows, key=lambda r: r["rank"])
+    assert all(a["importance"] >= b["importance"] for a, b in zip(ranked, ranked[1:]))
