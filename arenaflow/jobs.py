@@ -205,7 +205,7 @@ def bounded_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Read the topic in micro-batches of at most 50 messages; per batch and partition, the range read."""
     run = _run(spark, "bounded_ingest")
     ingest.bounded_ingest(spark, tables.table_path(d, "match_messages"), f"{run}/ranges", run, BOUNDED_BATCH)
-    return _read_output(spark, f"{run}/ranges", RANGES)
+    return _read_output(spark, f"{run}/ranges", RANGES).select(*[c.split()[0] for c in RANGES.split(", ")])
 
 
 def _land(spark: SparkSession, d: str, job: str, starting="earliest") -> str:
@@ -226,7 +226,7 @@ def lake_landing(spark: SparkSession, d: str) -> DataFrame:
 def batch_manifest(spark: SparkSession, d: str) -> DataFrame:
     """The manifest rows written while landing the topic."""
     run = _land(spark, d, "batch_manifest")
-    return _read_output(spark, f"{run}/manifest", MANIFEST)
+    return _read_output(spark, f"{run}/manifest", MANIFEST).select(*[c.split()[0] for c in MANIFEST.split(", ")])
 
 
 def stream_restart(spark: SparkSession, d: str) -> DataFrame:

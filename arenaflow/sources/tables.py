@@ -26,8 +26,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Scan a lake table (a file, or a folder partitioned by ``ingest_date``)."""
-    return spark.read.schema(schemas.LAKE_ROW).parquet(lake_path)
+    """Scan a lake table (a file, or a folder partitioned by ``ingest_date``) in the declared columns.
+
+    Folders below the date (the landing stream and batch) are left out of the result.
+    """
+    return spark.read.schema(schemas.LAKE_ROW).parquet(lake_path).select(*schemas.LAKE_COLUMNS)
 
 
 def lake_day(lake: DataFrame, ingest_date: str | dt.date) -> DataFrame:

@@ -97,8 +97,11 @@ def stream_champion_counts(
     )
     counts = champion_counts(flatten.live_rows(stream, topic=None))
 
+    tag = ingest.stream_tag(checkpoint)
+
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path, ["batch_id"])
+        out = batch.withColumns({"stream": F.lit(tag), "batch_id": F.lit(batch_id).cast("long")})
+        sinks.write_partitions(out, out_path, ["stream", "batch_id"])
 
     return (
         counts.writeStream.outputMode("complete")
@@ -111,8 +114,8 @@ def stream_champion_counts(
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The rows of the newest batch written by :func:`stream_champion_counts`."""
     snaps = spark.read.parquet(out_path)
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id", "left_semi").drop("batch_id")
+    newest = snaps.agg(F.max("batch_id")).scalar()
+    return snaps.where(F.col("batch_id") == newest).drop("batch_id", "stream")
 
 
 def score_documents(model: PipelineModel, live: DataFrame) -> DataFrame:
