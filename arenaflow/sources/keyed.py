@@ -1,10 +1,14 @@
 """Keyed serving tables on Parquet with upsert semantics.
 
-A keyed table holds one row per key.  It is partitioned by a hash bucket of
-one key column, so a key always lives in the same folder and an upsert
-rewrites only the buckets that hold the keys it writes.  When the serving
-store itself has upsert semantics (a wide-column store through its Spark
-connector), the same merged rows are simply appended to it.
+A keyed table holds one row per key.  Rows are spread over buckets by a hash
+of one key column, so a key always lives in the same bucket.  The table is
+written in generations: ``<path>/gen=<g>/key_bucket=<b>/``.  An upsert writes
+the full new content of every bucket that holds a changed key as a new
+generation and deletes nothing; a read takes, for each bucket, its newest
+generation.  Which folders to read is decided from a directory listing, so no
+data is scanned to find them.  When the serving store itself has upsert
+semantics (a wide-column store through its Spark connector), the same merged
+rows are simply appended to it.
 
 Merging takes one row per key from the new rows by an explicit total order
 (the greatest row), so merging the same rows again always picks the same
@@ -13,7 +17,7 @@ survivor and leaves the table unchanged.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from arenaflow.sources import sinks
 
 BUCKET = "key_bucket"
+GEN = "gen"
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
@@ -52,11 +57,30 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.bucket_on)), F.lit(self.buckets)).cast("int")
 
+    def _current(self, spark: SparkSession) -> dict[int, int]:
+        """Newest generation of each bucket, from the folder names."""
+        newest: dict[int, int] = {}
+        for gen_dir in sinks.list_dirs(spark, self.path):
+            if not gen_dir.startswith(f"{GEN}="):
+                continue
+            gen = int(gen_dir.split("=", 1)[1])
+            for bucket_dir in sinks.list_dirs(spark, f"{self.path}/{gen_dir}"):
+                if bucket_dir.startswith(f"{BUCKET}="):
+                    bucket = int(bucket_dir.split("=", 1)[1])
+                    newest[bucket] = max(gen, newest.get(bucket, gen))
+        return newest
+
     def exists(self, spark: SparkSession) -> bool:
-        return sinks.path_exists(spark, self.path)
+        return bool(self._current(spark))
+
+    def _read_with_bucket(self, spark: SparkSession) -> DataFrame:
+        folders = [f"{self.path}/{GEN}={g}/{BUCKET}={b}" for b, g in sorted(self._current(spark).items())]
+        df = spark.read.option("basePath", self.path).parquet(*folders)
+        return df.drop(GEN)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET)
+        """The table: every bucket at its newest generation."""
+        return self._read_with_bucket(spark).drop(BUCKET)
 
     def upsert(
         self,
@@ -72,30 +96,32 @@ class KeyedTable:
         A new row equal to the stored one in every column but the ``clock``
         columns (write times) is skipped, so merging the same rows again
         leaves the table untouched.  ``unique`` says ``rows`` already hold
-        one row per key, which saves a shuffle.  Only the buckets holding changed keys are
-        rewritten.  The merged buckets are staged in a fresh folder first,
-        because Spark cannot overwrite files it is reading.
+        one row per key, which saves a shuffle.  Buckets holding changed keys
+        are written as a new generation; nothing is deleted.
         """
         picked = rows.select(*columns) if unique else one_per_key(rows.select(*columns), self.key, prefer)
         new = picked.withColumn(BUCKET, self._bucket())
+        generation = time.time_ns()
+        target = f"{self.path}/{GEN}={generation}"
         if not self.exists(spark):
-            sinks.write_partitions(new.hint("rebalance", BUCKET), self.path, [BUCKET])
+            new.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(target)
             return
-        old = spark.read.parquet(self.path)
+        old = self._read_with_bucket(spark)
         content = [c for c in columns if c not in clock]
         same = F.lit(True)
         for c in content:
             same = same & new[c].eqNullSafe(old[c])
-        changed = new.join(old, same & (new[BUCKET] == old[BUCKET]), "left_anti")
-        touched = changed.select(BUCKET).distinct()
-        changed_keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
-        same_key = F.lit(True)
-        for k in self.key:
-            same_key = same_key & old[k].eqNullSafe(changed_keys[f"_k_{k}"])
-        kept = old.join(touched, BUCKET, "left_semi").join(changed_keys, same_key, "left_anti")
-        merged = kept.select(*columns, BUCKET).unionByName(changed.select(*columns, BUCKET))
-        staging = f"{self.path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}"
-        merged.write.parquet(staging)
-        staged = spark.read.schema(merged.schema).parquet(staging)
-        if not staged.isEmpty():
-            sinks.write_partitions(staged.hint("rebalance", BUCKET), self.path, [BUCKET])
+        changed = new.join(old, same & (new[BUCKET] == old[BUCKET]), "left_anti").persist()
+        try:
+            if changed.isEmpty():
+                return
+            changed_keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
+            same_key = F.lit(True)
+            for k in self.key:
+                same_key = same_key & old[k].eqNullSafe(changed_keys[f"_k_{k}"])
+            touched = changed.select(BUCKET).distinct()
+            kept = old.join(touched, BUCKET, "left_semi").join(changed_keys, same_key, "left_anti")
+            merged = kept.select(*columns, BUCKET).unionByName(changed.select(*columns, BUCKET))
+            merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(target)
+        finally:
+            changed.unpersist()

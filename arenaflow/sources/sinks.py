@@ -41,6 +41,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (a listing, no data read); empty when absent."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df``, replacing only the partitions it holds.
 
