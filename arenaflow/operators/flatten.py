@@ -326,7 +326,7 @@ def _typed_field(v: Column, name: str, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.LongType):
         fits = kind.isin(*_INTEGER_TYPES)
         default = F.lit(0).cast("long")
-    else:  # pragma: no cover - every document field is one of the above
+    else:
         raise TypeError(dtype)
     value = F.try_variant_get(raw, "$", dtype.simpleString())
     return F.when(raw.isNull(), default.cast(dtype)).when(fits, value).otherwise(F.lit(None).cast(dtype))

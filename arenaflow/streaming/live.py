@@ -21,29 +21,35 @@ from arenaflow.sources import sinks
 from arenaflow.streaming import ingest
 
 
-def _file_sink(df: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
+def _file_sink(df: DataFrame, out_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+    if every:
+        writer = writer.trigger(processingTime=every)
+    return writer.outputMode("append").start()
 
 
 def live_documents(
-    spark: SparkSession, log_path: str, out_path: str, checkpoint: str, max_messages: int | None = None
+    spark: SparkSession,
+    log_path: str,
+    out_path: str,
+    checkpoint: str,
+    max_messages: int | None = None,
+    every: str | None = None,
+    bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
     """Index the topic as live documents (20 fields plus ``@timestamp``).
 
     Documents carry no id, so a re-delivered message adds its rows again, as
     the dashboards expect.  The file sink commits each batch exactly once.
+    ``max_messages`` caps a micro-batch and ``every`` (such as ``"30 seconds"``)
+    sets the trigger interval; together they bound the load per batch.
     """
     stream = ingest.topic_stream_df(
-        spark, log_path, max_offsets_per_trigger=max_messages, progress_path=f"{checkpoint}/source-progress.json"
+        spark, log_path, max_offsets_per_trigger=max_messages, progress_path=f"{checkpoint}/source-progress.json",
+        bootstrap_servers=bootstrap_servers,
     )
     docs = flatten.live_rows(stream, topic=None)
-    return _file_sink(docs, out_path, f"{checkpoint}/query")
+    return _file_sink(docs, out_path, f"{checkpoint}/query", every)
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
