@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import schemas
-from arenaflow.operators import dashboard, flatten, operations, players, quality, reconcile, stats
+from arenaflow.operators import dashboard, flatten, objectives, operations, players, quality, reconcile, stats
 from arenaflow.plans import crawler, etl, models
 from arenaflow.sources import keyed, sinks, tables
 from arenaflow.streaming import ingest, live
@@ -152,6 +152,10 @@ def time_of_day_heatmap(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.time_of_day_heatmap(_live(spark, d))
 
 
+def objective_control(spark: SparkSession, d: str) -> DataFrame:
+    return objectives.objective_control(_messages(spark, d))
+
+
 def tumbling_champion_stats(spark: SparkSession, d: str) -> DataFrame:
     return live.windowed_champion_stats(_live(spark, d), "5 minutes")
 
