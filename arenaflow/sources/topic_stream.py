@@ -9,7 +9,9 @@ options of the Kafka source, and one Spark task per offset range:
   partitions not named start at their earliest offset.
 * ``maxOffsetsPerTrigger``: at most this many messages per micro-batch, spread
   over partitions in proportion to their backlog.
-* ``maxOffsetsPerSplit``: largest offset range read by one task.
+* ``maxOffsetsPerSplit``: largest offset range read by one task.  Each task
+  is handed the row groups that hold its range, found from Parquet
+  statistics when planning, so tasks never list the archive.
 
 The same pipelines run unchanged on a live broker with
 ``readStream.format("kafka")`` and the same options.  Offsets are dense per
@@ -35,12 +37,13 @@ COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 class OffsetRange(InputPartition):
-    """Offsets ``[start, end)`` of one topic partition."""
+    """Offsets ``[start, end)`` of one topic partition and the row groups that hold them."""
 
-    def __init__(self, partition: int, start: int, end: int):
+    def __init__(self, partition: int, start: int, end: int, groups: list[tuple[str, int]]):
         self.partition = partition
         self.start = start
         self.end = end
+        self.groups = groups
 
 
 def _offsets(d: dict) -> dict[int, int]:
@@ -62,32 +65,28 @@ class TopicArchiveReader(DataSourceStreamReader):
         self.progress_path = options.get("progressPath")
         self._pos: dict[int, int] | None = None
         self._cached: dict[int, tuple[int, int]] | None = None
+        self._groups: list[tuple[str, int, int, int, int]] | None = None
 
     # -- archive metadata -------------------------------------------------
-    def _bounds(self) -> dict[int, tuple[int, int]]:
-        """Earliest offset and log end (last offset + 1) of each partition.
+    def _index(self) -> list[tuple[str, int, int, int, int]]:
+        """(file, row group, partition, first offset, last offset + 1) of the topic's row groups.
 
-        Row groups that hold a single topic and partition are answered from
-        their Parquet statistics alone; only mixed row groups are read, and
-        then only their three key columns.
+        A row group holding a single topic and partition is indexed from its
+        Parquet statistics alone; a mixed row group is read, three key
+        columns only, and indexed once per partition it holds.
         """
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        bounds: dict[int, tuple[int, int]] = {}
-
-        def merge(p: int, lo: int, hi: int) -> None:
-            old = bounds.get(p)
-            bounds[p] = (lo, hi) if old is None else (min(old[0], lo), max(old[1], hi))
-
+        index = []
         for fragment in ds.dataset(self.path, format="parquet").get_fragments():
             for group in fragment.split_by_row_group():
+                rg = group.row_groups[0].id
                 stats = _group_stats(group)
                 if stats is not None:
                     topic, part, lo, hi = stats
-                    if topic != self.topic:
-                        continue
-                    merge(part, lo, hi + 1)
+                    if topic == self.topic:
+                        index.append((fragment.path, rg, part, lo, hi + 1))
                     continue
                 table = group.to_table(columns=["topic", "partition", "offset"], filter=pc.field("topic") == self.topic)
                 if table.num_rows == 0:
@@ -96,7 +95,16 @@ class TopicArchiveReader(DataSourceStreamReader):
                 for p, lo, hi in zip(
                     grouped["partition"].to_pylist(), grouped["offset_min"].to_pylist(), grouped["offset_max"].to_pylist()
                 ):
-                    merge(int(p), int(lo), int(hi) + 1)
+                    index.append((fragment.path, rg, int(p), int(lo), int(hi) + 1))
+        return index
+
+    def _bounds(self) -> dict[int, tuple[int, int]]:
+        """Earliest offset and log end (last offset + 1) of each partition; refreshes the row-group index."""
+        self._groups = self._index()
+        bounds: dict[int, tuple[int, int]] = {}
+        for _, _, p, lo, hi in self._groups:
+            old = bounds.get(p)
+            bounds[p] = (lo, hi) if old is None else (min(old[0], lo), max(old[1], hi))
         return bounds
 
     # -- progress ----------------------------------------------------------
@@ -155,30 +163,39 @@ class TopicArchiveReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[OffsetRange]:
         lo, hi = _offsets(start), _offsets(end)
+        if self._groups is None:
+            self._bounds()
         ranges = []
         for p in sorted(hi):
             s, e = lo.get(p, hi[p]), hi[p]
             while s < e:
-                ranges.append(OffsetRange(p, s, min(e, s + self.split)))
-                s += self.split
+                stop = min(e, s + self.split)
+                groups = sorted(
+                    {(f, rg) for f, rg, gp, glo, ghi in self._groups if gp == p and glo < stop and ghi > s}
+                )
+                ranges.append(OffsetRange(p, s, stop, groups))
+                s = stop
         return ranges
 
     def read(self, partition: OffsetRange) -> Iterator:
         import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        cond = (
-            (pc.field("topic") == self.topic)
-            & (pc.field("partition") == partition.partition)
-            & (pc.field("offset") >= partition.start)
-            & (pc.field("offset") < partition.end)
-        )
-        scanner = ds.dataset(self.path, format="parquet").scanner(
-            columns=COLUMNS, filter=cond
-        )
-        for batch in scanner.to_batches():
-            if batch.num_rows:
-                yield batch
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        filesystem = fs.FileSystem.from_uri(self.path)[0]
+        for path, rg in partition.groups:
+            with filesystem.open_input_file(path) as f:
+                table = pq.ParquetFile(f).read_row_group(rg, columns=COLUMNS)
+            keep = pc.and_(
+                pc.and_(pc.equal(table["topic"], self.topic), pc.equal(table["partition"], partition.partition)),
+                pc.and_(
+                    pc.greater_equal(table["offset"], partition.start), pc.less(table["offset"], partition.end)
+                ),
+            )
+            chosen = table.filter(keep)
+            for batch in chosen.to_batches():
+                if batch.num_rows:
+                    yield batch
 
     def commit(self, end: dict) -> None:
         return None
