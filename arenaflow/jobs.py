@@ -316,8 +316,9 @@ def lake_backfill(spark: SparkSession, d: str) -> DataFrame:
 
 
 def recent_matches(spark: SparkSession, d: str) -> DataFrame:
-    out = _backfilled(spark, d, "recent_matches")
-    return dashboard.recent_matches(out.match_summary.read(spark), 20)
+    """The 20 latest match summaries of the backfilled table over every ingest date."""
+    summaries = etl.latest_match_summaries(quality.clean(_lake(spark, d)))
+    return dashboard.recent_matches(summaries, 20)
 
 
 def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:

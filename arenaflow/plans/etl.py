@@ -146,8 +146,8 @@ def backfill(
         features = quality.with_features(clean_rows)
         now = created_at if created_at is not None else F.current_timestamp()
         _upsert_latest(spark, out.player_performance, player_rows(clean_rows, day), schemas.PLAYER_PERFORMANCE_COLUMNS)
-        _upsert_latest(
-            spark, out.match_summary, stats.match_summary(clean_rows, now, day), MATCH_SUMMARY_COLUMNS, ["created_at"]
+        out.match_summary.upsert(
+            spark, latest_match_summaries(clean_rows, now), MATCH_SUMMARY_COLUMNS, clock=["created_at"], unique=True
         )
         _upsert_latest(
             spark, out.match_participants, features.select(*day, *schemas.MATCH_PARTICIPANTS_COLUMNS),
@@ -161,6 +161,17 @@ def backfill(
         clean_rows.unpersist()
 
 
+def latest_match_summaries(clean_rows: DataFrame, created_at: Column | None = None) -> DataFrame:
+    """One summary per match over a range of days: the one of the latest ingest date with clean rows.
+
+    This is the ``match_summary`` table a date-ordered run of the daily jobs
+    leaves behind, computed in one aggregate per day and one pick per match.
+    """
+    daily = stats.match_summary(clean_rows, created_at, ("ingest_date",))
+    latest = keyed.one_per_key(daily.select("ingest_date", *MATCH_SUMMARY_COLUMNS), ["match_id"], prefer=["ingest_date"])
+    return latest.drop("ingest_date")
+
+
 def _upsert_latest(
     spark: SparkSession, table: keyed.KeyedTable, rows: DataFrame, columns: list[str], clock: list[str] | None = None
 ) -> None:

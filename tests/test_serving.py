@@ -78,3 +78,13 @@ def test_player_rows_use_text_dates(spark, small_dir):
     row = etl.player_rows(lake.where(F.col("match_date").isNotNull()).limit(1)).first()
     assert list(row.asDict()) == schemas.PLAYER_PERFORMANCE_COLUMNS
     assert isinstance(row["match_date"], str) and len(row["match_date"]) == 10
+
+
+def test_recent_matches_read_the_backfilled_summaries(spark, small_dir):
+    from arenaflow import jobs
+    from arenaflow.operators import dashboard
+
+    backfilled = jobs.lake_backfill(spark, small_dir)
+    expected = dashboard.recent_matches(backfilled, 20).collect()
+    got = jobs.recent_matches(spark, small_dir).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in expected]
