@@ -105,62 +105,77 @@ def live_enrich_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def champion_stats_live(spark: SparkSession, d: str) -> DataFrame:
+    """Per champion over all live documents: games, wins, win rate and unrounded means."""
     return stats.champion_stats_live(_live(spark, d))
 
 
 def position_stats_live(spark: SparkSession, d: str) -> DataFrame:
+    """Per position over all live documents: games and unrounded means."""
     return stats.position_stats_live(_live(spark, d))
 
 
 def document_count(spark: SparkSession, d: str) -> DataFrame:
+    """Documents the live index holds after the whole topic, and distinct matches among them."""
     return stats.document_count(_live(spark, d))
 
 
 def approx_daily_players(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct players per UTC day of play, as a dashboard unique count gives it."""
     return dashboard.approx_daily_players(_live(spark, d))
 
 
 def approx_distinct_matches_over_time(spark: SparkSession, d: str) -> DataFrame:
+    """Documents and estimated distinct matches per hour of play."""
     return dashboard.approx_distinct_matches_over_time(_live(spark, d))
 
 
 def search_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Live documents in the default time range whose player or champion name has the default word."""
     return dashboard.search_documents(_live(spark, d), SEARCH_START, SEARCH_END, SEARCH_WORD)
 
 
 def count_over_time(spark: SparkSession, d: str) -> DataFrame:
+    """Documents and distinct matches per hour of play, for the match-count histogram."""
     return dashboard.count_over_time(_live(spark, d), "1 hour")
 
 
 def top_champions(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most picked champions among live documents."""
     return dashboard.top_champions(_live(spark, d), 10)
 
 
 def blue_team_wins(spark: SparkSession, d: str) -> DataFrame:
+    """Winning blue-side documents and their share of blue-side documents."""
     return dashboard.blue_team_wins(_live(spark, d))
 
 
 def win_rate_over_time(spark: SparkSession, d: str) -> DataFrame:
+    """Daily win rate per champion among live documents."""
     return dashboard.win_rate_over_time(_live(spark, d))
 
 
 def pick_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Share of matches in which each champion appears."""
     return dashboard.pick_rates(_live(spark, d))
 
 
 def time_of_day_heatmap(spark: SparkSession, d: str) -> DataFrame:
+    """Games, mean KDA and mean gold per minute per weekday and hour of play."""
     return dashboard.time_of_day_heatmap(_live(spark, d))
 
 
 def objective_control(spark: SparkSession, d: str) -> DataFrame:
+    """Per team objective, how often the team that took it first won."""
     return objectives.objective_control(_messages(spark, d))
 
 
 def tumbling_champion_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per five-minute event-time window and champion: live games, wins and means."""
     return live.windowed_champion_stats(_live(spark, d), "5 minutes")
 
 
 def sliding_champion_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per five-minute window sliding every minute and champion: live games, wins and means."""
     return live.windowed_champion_stats(_live(spark, d), "5 minutes", "1 minute")
 
 
@@ -170,10 +185,12 @@ def sliding_champion_stats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def flatten_strict(spark: SparkSession, d: str) -> DataFrame:
+    """Participant rows of matches whose every participant has every required field."""
     return flatten.strict_rows(_messages(spark, d))
 
 
 def conform_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Flat crawler records forced into the 20 document fields with typed defaults."""
     return flatten.conform_documents(_messages(spark, d))
 
 
@@ -185,18 +202,22 @@ def quarantine_bad_messages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def match_integrity(spark: SparkSession, d: str) -> DataFrame:
+    """Roster audit of every parsed match message."""
     return quality.match_integrity(_messages(spark, d))
 
 
 def duplicate_delivery_report(spark: SparkSession, d: str) -> DataFrame:
+    """Matches delivered more than once, with counts, span and whether copies differ."""
     return quality.duplicate_delivery_report(_messages(spark, d))
 
 
 def arrival_lag_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per day of play, how late messages reach the topic after the match ends."""
     return operations.arrival_lag_report(_messages(spark, d))
 
 
 def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
+    """Per consumer group and partition: committed position, log end and unread messages."""
     return operations.consumer_lag(tables.read_table(spark, d, "offset_commits"), _messages(spark, d))
 
 
@@ -240,12 +261,14 @@ def stream_restart(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """Each match of the topic once, streamed with the seen ids kept in the checkpoint."""
     run = _run(spark, "stream_dedup")
     ingest.run_until_caught_up(live.stream_dedup(spark, tables.table_path(d, "match_messages"), f"{run}/out", run))
     return _read_output(spark, f"{run}/out", DELIVERIES)
 
 
 def stream_champion_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running per-champion pick and win counts kept in stream state; the final counts."""
     run = _run(spark, "stream_champion_counts")
     query = live.stream_champion_counts(spark, tables.table_path(d, "match_messages"), f"{run}/counts", run)
     ingest.run_until_caught_up(query)
@@ -267,21 +290,25 @@ def stream_predict(spark: SparkSession, d: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per match of the newest ingest date: team totals, blue win flag and player count."""
     lake = _lake(spark, d)
     return stats.match_summary(_clean_day(lake, _default_day(lake)))
 
 
 def champion_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per champion over the newest ingest date's cleaned rows: games, win rate, rounded means."""
     lake = _lake(spark, d)
     return stats.champion_stats(quality.with_features(_clean_day(lake, _default_day(lake))))
 
 
 def position_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per position over the newest ingest date's cleaned rows: games, win rate, KDA, GPM."""
     lake = _lake(spark, d)
     return stats.position_stats(quality.with_features(_clean_day(lake, _default_day(lake))))
 
 
 def cleaning_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per ingest date: rows read, removed for missing keys, removed as invalid, kept."""
     return quality.cleaning_report(_lake(spark, d))
 
 
@@ -330,6 +357,7 @@ def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
 
 
 def serving_reconcile(spark: SparkSession, d: str) -> DataFrame:
+    """Keys of the lake's matches missing from, extra in or different in the stored table."""
     return reconcile.serving_reconcile(_stored(spark, d), quality.clean(_lake(spark, d)))
 
 
@@ -346,10 +374,12 @@ def match_roster(spark: SparkSession, d: str) -> DataFrame:
 
 
 def attribute_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """Stored player rows of the default champion."""
     return dashboard.attribute_lookup(_stored(spark, d), LOOKUP_ATTRIBUTE, LOOKUP_VALUE)
 
 
 def preview(spark: SparkSession, d: str) -> DataFrame:
+    """The first ten stored player rows in key order."""
     return dashboard.preview(_stored(spark, d), 10)
 
 
@@ -359,50 +389,62 @@ def preview(spark: SparkSession, d: str) -> DataFrame:
 
 
 def all_time_champion_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Champion statistics over every ingest date, each landed participant counted once."""
     return stats.all_time_champion_stats(_lake(spark, d))
 
 
 def gold_percentiles_by_position(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of gold per minute by position."""
     return stats.gold_percentiles_by_position(quality.with_features(quality.clean(_lake(spark, d))))
 
 
 def match_date_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Landed matches whose stored date disagrees with the date their timestamp gives."""
     return quality.match_date_audit(_lake(spark, d))
 
 
 def daily_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Per day of play: landed rows, matches, players and late landings."""
     return stats.daily_activity(_lake(spark, d))
 
 
 def champion_position_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Games, share and win rate of each champion in each position."""
     return stats.champion_position_matrix(_distinct_clean(spark, d))
 
 
 def player_career_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per player: career totals, KDA, win rate, gold per minute, first and last game."""
     return players.player_career_stats(_distinct_clean(spark, d))
 
 
 def player_recent_form(spark: SparkSession, d: str) -> DataFrame:
+    """For each game, the player's KDA and win rate over the last ten games."""
     return players.player_recent_form(_distinct_clean(spark, d), 10)
 
 
 def player_win_streaks(spark: SparkSession, d: str) -> DataFrame:
+    """Longest and current win and loss streaks per player."""
     return players.player_win_streaks(_distinct_clean(spark, d))
 
 
 def player_champion_mastery(spark: SparkSession, d: str) -> DataFrame:
+    """Per player and champion: games, wins, win rate, KDA and the champion's rank."""
     return players.player_champion_mastery(_distinct_clean(spark, d))
 
 
 def champion_matchups(spark: SparkSession, d: str) -> DataFrame:
+    """Head-to-head games and wins of champions facing each other in one position."""
     return players.champion_matchups(_distinct_clean(spark, d))
 
 
 def champion_synergy(spark: SparkSession, d: str) -> DataFrame:
+    """Games and wins of champion pairs on the same team."""
     return players.champion_synergy(_distinct_clean(spark, d))
 
 
 def gold_lead_outcome(spark: SparkSession, d: str) -> DataFrame:
+    """Blue win rate by blue's share of the match's gold, in ten-point buckets."""
     return players.gold_lead_outcome(_distinct_clean(spark, d))
 
 
@@ -412,10 +454,12 @@ def gold_lead_outcome(spark: SparkSession, d: str) -> DataFrame:
 
 
 def crawler_fetch_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per region and HTTP status: fetches, matches and fetches with a body."""
     return operations.crawler_fetch_stats(tables.read_table(spark, d, "api_responses"))
 
 
 def unpublished_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Fetched matches not yet published, once each, with their earliest fetch."""
     return operations.unpublished_matches(
         tables.read_table(spark, d, "api_responses"), tables.read_table(spark, d, "published_ids")
     )
@@ -439,10 +483,12 @@ def api_match_ingest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, d: str) -> DataFrame:
+    """The model's training rows: four stat features and the win label; fails when empty."""
     return models.require_rows(models.training_set(_lake(spark, d)))
 
 
 def train_test_split(spark: SparkSession, d: str) -> DataFrame:
+    """Training rows with a seeded 70/30 split that does not depend on partitioning."""
     return models.train_test_split(models.training_rows(_lake(spark, d)), SPLIT_SEED, 0.3)
 
 
@@ -478,12 +524,14 @@ def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def win_model_coefficients(spark: SparkSession, d: str) -> DataFrame:
+    """Intercept and weights of the logistic win model fitted on all training rows."""
     model = models.fit_logistic(models.require_rows(models.training_set(_lake(spark, d))))
     # Five values read from the fitted model: the intercept and four weights.
     return spark.createDataFrame(models.coefficients(model), "term string, coefficient double")
 
 
 def model_accuracy(spark: SparkSession, d: str) -> DataFrame:
+    """Held-out confusion counts and accuracy of the logistic win model."""
     run = _run(spark, "model_accuracy")
     split = _train_and_save(spark, d, f"{run}/model")
     model = models.load_model(f"{run}/model")
@@ -517,10 +565,12 @@ def win_prediction(spark: SparkSession, d: str) -> DataFrame:
 
 
 def prediction_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Summary of a scoring run: cases, predicted wins and losses, mean confidence."""
     return models.prediction_summary(win_prediction(spark, d))
 
 
 def extended_features(spark: SparkSession, d: str) -> DataFrame:
+    """Richer per-participant model features, including the player's earlier averages."""
     return models.extended_features(_lake(spark, d))
 
 
@@ -533,6 +583,7 @@ def _forest(spark: SparkSession, d: str, run: str):
 
 
 def train_forest(spark: SparkSession, d: str) -> DataFrame:
+    """Random-forest win classifier on the extended features: split sizes and held-out accuracy."""
     run = _run(spark, "train_forest")
     split, model = _forest(spark, d, run)
     scored = models.win_probability(model, split.where(F.col("split") == "test"), models.EXTENDED_FEATURES)
@@ -556,6 +607,7 @@ def classifier_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, d: str) -> DataFrame:
+    """Extended features ranked by the forest's importance."""
     run = _run(spark, "feature_importance")
     _, forest = _forest(spark, d, run)
     return models.feature_importance(forest, spark)

@@ -82,6 +82,17 @@ class KeyedTable:
         """The table: every bucket at its newest generation."""
         return self._read_with_bucket(spark).drop(BUCKET)
 
+    def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
+        """Write the current table as a single generation under a new ``path`` and return it.
+
+        Old generations accumulate in the original folder; compacting into a
+        fresh folder lets readers switch over while nothing is deleted here.
+        """
+        target = KeyedTable(path, self.key, self.bucket_on, self.buckets)
+        rows = self._read_with_bucket(spark)
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{GEN}={time.time_ns()}")
+        return target
+
     def upsert(
         self,
         spark: SparkSession,

@@ -88,3 +88,12 @@ def test_recent_matches_read_the_backfilled_summaries(spark, small_dir):
     expected = dashboard.recent_matches(backfilled, 20).collect()
     got = jobs.recent_matches(spark, small_dir).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+
+
+def test_compaction_keeps_the_table(spark, workdir):
+    table = keyed.KeyedTable(f"{workdir}/t", ["k"], "k", buckets=4)
+    cols = ["k", "v"]
+    table.upsert(spark, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), cols)
+    table.upsert(spark, spark.createDataFrame([("b", 3)], "k string, v int"), cols)
+    compacted = table.compact_into(spark, f"{workdir}/compacted")
+    assert sorted(map(tuple, compacted.read(spark).select(*cols).collect())) == [("a", 1), ("b", 3)]
