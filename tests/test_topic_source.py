@@ -1,0 +1,75 @@
+"""The topic archive source: batch budgets, starting offsets, row-group index, restart position."""
+
+from __future__ import annotations
+
+import json
+import os
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
+from arenaflow.sources import tables, topic_stream
+from arenaflow.streaming import ingest
+
+
+def test_advance_respects_the_cap_and_shares_it():
+    pos = {0: 0, 1: 10, 2: 100}
+    ends = {0: 100, 1: 20, 2: 100}
+    step = topic_stream._advance(pos, ends, 30)
+    assert sum(step[p] - pos[p] for p in pos) == 30
+    assert all(pos[p] <= step[p] <= ends[p] for p in pos)
+    assert step[2] == 100
+    assert topic_stream._advance(pos, ends, 1000) == ends
+
+
+def partitioned_archive(small_dir: str, folder: str) -> None:
+    """Re-write the real topic log one file per partition, sorted, in small row groups."""
+    table = pq.read_table(tables.table_path(small_dir, "match_messages"))
+    os.makedirs(folder)
+    for topic in ("game_matches", "game-matches"):
+        for p in range(3):
+            part = table.filter(pc.and_(pc.equal(table["topic"], topic), pc.equal(table["partition"], p)))
+            if part.num_rows:
+                part = part.sort_by("offset")
+                pq.write_table(part, f"{folder}/{topic}-{p}.parquet", row_group_size=17)
+
+
+def test_index_from_statistics_matches_a_full_read(small_dir, workdir):
+    archive = f"{workdir}/archive"
+    partitioned_archive(small_dir, archive)
+    reader = topic_stream.TopicArchiveReader({"path": archive})
+    index = reader._index()
+    assert len(index) > 10 and all(isinstance(i[2], int) for i in index)
+    table = pq.read_table(tables.table_path(small_dir, "match_messages"))
+    main = table.filter(pc.equal(table["topic"], "game_matches"))
+    full = main.group_by("partition").aggregate([("offset", "min"), ("offset", "max")])
+    expected = {p: (lo, hi + 1) for p, lo, hi in zip(*(full[c].to_pylist() for c in ("partition", "offset_min", "offset_max")))}
+    assert reader._bounds() == expected
+
+
+def test_starting_offsets_and_bounded_stream_on_a_partitioned_archive(spark, small_dir, workdir):
+    archive = f"{workdir}/archive"
+    partitioned_archive(small_dir, archive)
+    reader = topic_stream.TopicArchiveReader({"path": archive, "startingOffsets": json.dumps({"1": 1550, "7": 3})})
+    start = reader._initial(reader._bounds())
+    assert start[1] == 1550 and start[0] == reader._bounds()[0][0]
+    ingest.bounded_ingest(spark, archive, f"{workdir}/ranges", f"{workdir}/ck", 40)
+    ranges = spark.read.parquet(f"{workdir}/ranges").collect()
+    per_batch = {}
+    for r in ranges:
+        per_batch[r["batch_id"]] = per_batch.get(r["batch_id"], 0) + r["messages"]
+    main = pq.read_table(tables.table_path(small_dir, "match_messages")).filter(
+        pc.equal(pq.read_table(tables.table_path(small_dir, "match_messages"))["topic"], "game_matches")
+    )
+    assert max(per_batch.values()) <= 40 and sum(per_batch.values()) == main.num_rows
+
+
+def test_restart_position_comes_from_the_progress_file(workdir, small_dir):
+    path = tables.table_path(small_dir, "match_messages")
+    progress = f"{workdir}/progress.json"
+    first = topic_stream.TopicArchiveReader({"path": path, "maxOffsetsPerTrigger": "30", "progressPath": progress})
+    first.initialOffset()
+    end = first.latestOffset()
+    again = topic_stream.TopicArchiveReader({"path": path, "maxOffsetsPerTrigger": "30", "progressPath": progress})
+    nxt = again.latestOffset()
+    assert sum(nxt.values()) - sum(end.values()) == 30
