@@ -575,6 +575,7 @@ def extended_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, d: str, run: str):
+    """Fit and save the forest; returns the split rows (cached; the caller releases them) and the model."""
     rows = models.complete_rows(models.extended_features(_lake(spark, d)), models.EXTENDED_FEATURES)
     split = models.train_test_split(rows, SPLIT_SEED, 0.2).persist()
     model = models.forest_pipeline().fit(split.where(F.col("split") == "train"))
@@ -582,6 +583,14 @@ def _forest(spark: SparkSession, d: str, run: str):
     return split, model
 
 
+def _settled(spark: SparkSession, result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Compute a small result, release the cached inputs, and return the result rows."""
+    rows = result.collect()
+    for df in cached:
+        df.unpersist()
+    return spark.createDataFrame(rows, result.schema)
+
+
 def train_forest(spark: SparkSession, d: str) -> DataFrame:
     """Random-forest win classifier on the extended features: split sizes and held-out accuracy."""
     run = _run(spark, "train_forest")
@@ -593,7 +602,7 @@ def train_forest(spark: SparkSession, d: str) -> DataFrame:
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
-    return _one_row(sizes, acc)
+    return _settled(spark, _one_row(sizes, acc), split)
 
 
 def classifier_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -603,11 +612,13 @@ def classifier_metrics(spark: SparkSession, d: str) -> DataFrame:
     logistic = models.win_probability(models.load_model(f"{run}/model"), split.where(F.col("split") == "test"))
     fsplit, forest = _forest(spark, d, run)
     fscored = models.win_probability(forest, fsplit.where(F.col("split") == "test"), models.EXTENDED_FEATURES)
-    return models.classifier_metrics(logistic, "logistic").unionByName(models.classifier_metrics(fscored, "forest"))
+    both = models.classifier_metrics(logistic, "logistic").unionByName(models.classifier_metrics(fscored, "forest"))
+    return _settled(spark, both, fsplit)
 
 
 def feature_importance(spark: SparkSession, d: str) -> DataFrame:
     """Extended features ranked by the forest's importance."""
     run = _run(spark, "feature_importance")
-    _, forest = _forest(spark, d, run)
+    split, forest = _forest(spark, d, run)
+    split.unpersist()
     return models.feature_importance(forest, spark)
