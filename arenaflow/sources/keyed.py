@@ -58,10 +58,14 @@ class KeyedTable:
         return F.pmod(F.xxhash64(F.col(self.bucket_on)), F.lit(self.buckets)).cast("int")
 
     def _current(self, spark: SparkSession) -> dict[int, int]:
-        """Newest generation of each bucket, from the folder names."""
+        """Newest committed generation of each bucket, from the folder names.
+
+        A generation counts only once its write job has committed (Spark's
+        ``_SUCCESS`` marker), so a write that died half way is never read.
+        """
         newest: dict[int, int] = {}
         for gen_dir in sinks.list_dirs(spark, self.path):
-            if not gen_dir.startswith(f"{GEN}="):
+            if not gen_dir.startswith(f"{GEN}=") or not sinks.path_exists(spark, f"{self.path}/{gen_dir}/_SUCCESS"):
                 continue
             gen = int(gen_dir.split("=", 1)[1])
             for bucket_dir in sinks.list_dirs(spark, f"{self.path}/{gen_dir}"):

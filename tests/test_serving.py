@@ -97,3 +97,15 @@ def test_compaction_keeps_the_table(spark, workdir):
     table.upsert(spark, spark.createDataFrame([("b", 3)], "k string, v int"), cols)
     compacted = table.compact_into(spark, f"{workdir}/compacted")
     assert sorted(map(tuple, compacted.read(spark).select(*cols).collect())) == [("a", 1), ("b", 3)]
+
+
+def test_uncommitted_generation_is_ignored(spark, workdir):
+    table = keyed.KeyedTable(f"{workdir}/t", ["k"], "k", buckets=2)
+    cols = ["k", "v"]
+    table.upsert(spark, spark.createDataFrame([("a", 1)], "k string, v int"), cols)
+    # A generation whose write never committed: files present, no success marker.
+    spark.createDataFrame([("a", 99, 0), ("a", 99, 1)], "k string, v int, key_bucket int").write.partitionBy(
+        "key_bucket"
+    ).parquet(f"{workdir}/t/gen=99999999999999999999")
+    os.remove(f"{workdir}/t/gen=99999999999999999999/_SUCCESS")
+    assert [tuple(r) for r in table.read(spark).select(*cols).collect()] == [("a", 1)]
