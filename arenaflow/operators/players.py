@@ -126,10 +126,17 @@ def player_win_streaks(rows: DataFrame) -> DataFrame:
         .groupBy("summoner_name", "_t", "match_id")
         .agg(F.max("win").alias("win"))
     )
-    bucket = F.floor(F.col("_t") / F.lit(60_000))
-    order = [F.asc("_t"), F.asc("match_id")]
-    numbered = sequences.ordinal(games, ["summoner_name"], order, bucket, "_all")
-    numbered = sequences.ordinal(numbered, ["summoner_name", "win"], order, bucket, "_same")
+    # One prefix pass gives both ordinals: games before this one, and wins before it.
+    before = sequences.earlier_sums(
+        games,
+        ["summoner_name"],
+        ["_t", "match_id"],
+        F.floor(F.col("_t") / F.lit(60_000)),
+        {"_n": F.lit(1), "_w": M.win_flag("win")},
+    )
+    overall = F.col("_n") + 1
+    same = F.when(F.col("win"), F.col("_w") + 1).otherwise(F.col("_n") - F.col("_w") + 1)
+    numbered = before.select("summoner_name", "win", overall.alias("_all"), same.alias("_same"))
     runs = numbered.groupBy("summoner_name", "win", (F.col("_all") - F.col("_same")).alias("_island")).agg(
         F.count(F.lit(1)).alias("_len"), F.max("_all").alias("_last")
     )
