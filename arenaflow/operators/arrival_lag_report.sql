@@ -16,12 +16,13 @@ timed AS (
 ),
 delays AS (
     SELECT CASE WHEN created > 1000000000000 THEN created ELSE created * 1000 END AS created_ms, duration,
-        (epoch_us("timestamp") - (CASE WHEN created > 1000000000000 THEN created ELSE created * 1000 END
-                                  + CAST(duration AS BIGINT) * 1000) * 1000) / 1000000.0 AS delay
+        epoch_us("timestamp") - (CASE WHEN created > 1000000000000 THEN created ELSE created * 1000 END
+                                 + CAST(duration AS BIGINT) * 1000) * 1000 AS delay_us
     FROM timed
     WHERE players > 0 AND created IS NOT NULL AND duration IS NOT NULL
 )
-SELECT CAST(make_timestamp(CAST((created_ms) AS BIGINT) * 1000) AS DATE) AS play_date, count(*) AS messages, count(*) FILTER (WHERE delay > 600) AS late_10m,
-    CAST(floor(max(delay)) AS BIGINT) AS max_delay_s, avg(delay) AS mean_delay_s
+SELECT CAST(make_timestamp(CAST((created_ms) AS BIGINT) * 1000) AS DATE) AS play_date, count(*) AS messages, count(*) FILTER (WHERE delay_us > 600000000) AS late_10m,
+    CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_s,
+    CAST(sum(delay_us) AS DOUBLE) / count(*) / 1000000.0 AS mean_delay_s
 FROM delays
 GROUP BY 1

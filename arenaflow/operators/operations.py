@@ -48,13 +48,14 @@ def arrival_lag_report(messages: DataFrame, topic: str = flatten.MAIN_TOPIC) ->
         & info["gameDuration"].isNotNull()
     )
     end_ms = M.epoch_millis(info["gameCreation"]) + info["gameDuration"].cast("long") * F.lit(1000)
-    delay_s = (F.unix_micros(F.col("timestamp")) - end_ms * F.lit(1000)) / F.lit(1_000_000.0)
-    rows = usable.select(M.utc_date(info["gameCreation"]).alias("play_date"), delay_s.alias("delay"))
+    delay_us = F.unix_micros(F.col("timestamp")) - end_ms * F.lit(1000)
+    rows = usable.select(M.utc_date(info["gameCreation"]).alias("play_date"), delay_us.alias("delay_us"))
+    # Delays are summed exactly in microseconds, so the mean does not depend on summation order.
     return rows.groupBy("play_date").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("delay") > 600).alias("late_10m"),
-        F.floor(F.max("delay")).cast("long").alias("max_delay_s"),
-        F.avg("delay").alias("mean_delay_s"),
+        F.count_if(F.col("delay_us") > 600_000_000).alias("late_10m"),
+        F.floor(F.max("delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
+        (F.sum("delay_us").cast("double") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_delay_s"),
     )
 
 
