@@ -52,7 +52,11 @@ def parse_matches(
     with any parse fault.
     """
     parse_schema = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())])
-    return messages.withColumn(out_col, F.from_json(message_text(value_col), parse_schema, _JSON_OPTIONS))
+    parsed = F.from_json(message_text(value_col), parse_schema, _JSON_OPTIONS)
+    # Exploding a one-element array keeps filters on parsed fields above the
+    # parse: the optimizer cannot push them below a generator and inline the
+    # parse into each predicate, so every message is parsed exactly once.
+    return messages.select("*", F.explode(F.array(parsed)).alias(out_col))
 
 
 def participants(parsed: DataFrame, keep: Sequence[str] = (), match_col: str = "match") -> DataFrame:

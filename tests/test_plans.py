@@ -44,6 +44,15 @@ def test_stats_aggregate_partially_before_the_shuffle(spark, small_dir):
     assert "partial_" in plan
 
 
+def test_every_message_reader_parses_once(spark, small_dir):
+    from arenaflow.operators import objectives, operations
+
+    msgs = tables.read_table(spark, small_dir, "match_messages")
+    for df in (flatten.landed_rows(msgs), flatten.strict_rows(msgs), flatten.quarantine(msgs),
+               operations.arrival_lag_report(msgs), quality.match_integrity(msgs), objectives.objective_control(msgs)):
+        assert plan_of(df).count("from_json(") == 1
+
+
 def test_topic_filter_in_flatten(spark, small_dir):
     msgs = tables.read_table(spark, small_dir, "match_messages")
     assert "EqualTo(topic,game_matches)" in plan_of(flatten.strict_rows(msgs))
