@@ -59,6 +59,15 @@ def parse_matches(
     return messages.select("*", F.explode(F.array(parsed)).alias(out_col))
 
 
+def with_variant(messages: DataFrame, out_col: str, value_col: str = "value") -> DataFrame:
+    """Add ``out_col``: the message value as a VARIANT (null when it is not valid JSON).
+
+    The same one-element explode as :func:`parse_matches` keeps the parse from
+    being repeated in pushed-down filters.
+    """
+    return messages.select("*", F.explode(F.array(F.try_parse_json(message_text(value_col)))).alias(out_col))
+
+
 def participants(parsed: DataFrame, keep: Sequence[str] = (), match_col: str = "match") -> DataFrame:
     """One row per roster element: match fields, ``pos`` (0-based) and ``p``.
 
@@ -344,8 +353,7 @@ def conform_documents(messages: DataFrame, topic: str | None = FLAT_TOPIC) -> Da
     present but null or of another type gives null; absent gives '' for
     text, 0 for integers, 0.0 for doubles and false for booleans.
     """
-    v = F.try_parse_json(message_text("value"))
-    docs = topic_messages(messages, topic).select(v.alias("_doc"))
+    docs = with_variant(topic_messages(messages, topic), "_doc").select("_doc")
     docs = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
     return docs.select(
         *[_typed_field(F.col("_doc"), name, dtype).alias(name) for name, dtype in schemas.DOCUMENT_FIELDS]
@@ -367,7 +375,7 @@ def quarantine(messages: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFrame
     msgs = topic_messages(messages, topic)
     text = message_text("value")
     gives_rows = F.coalesce(F.size(F.col("match")["info"]["participants"]), F.lit(0)) > 0
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(gives_rows, F.lit(None).cast("string"))
@@ -375,7 +383,7 @@ def quarantine(messages: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFrame
         .otherwise(F.lit("no_participants"))
     )
     return (
-        parse_matches(msgs)
+        with_variant(parse_matches(msgs), "_doc")
         .select("partition", "offset", "timestamp", reason.alias("reason"), F.make_valid_utf8(text).alias("value_text"))
         .where(F.col("reason").isNotNull())
     )
