@@ -133,15 +133,22 @@ def backfill(
     last: str | dt.date,
     out: ServingTables,
     created_at: Column | None = None,
+    cache: bool = False,
 ) -> None:
     """Serving tables for a range of ingest dates, as if each day were run in date order.
 
     A day run replaces the rows of the keys it writes, so the end state keeps,
     per key, the row of the latest date that has one.  Running the backfill
     again merges the same rows and leaves the tables unchanged.
+
+    The range can be most of the lake, so by default nothing is cached: each
+    table re-scans the lake reading only the columns it needs.  ``cache``
+    keeps the cleaned rows instead, for ranges that fit the cluster.
     """
     day = ("ingest_date",)
-    clean_rows = quality.clean(tables.lake_days(lake, first, last)).persist()
+    clean_rows = quality.clean(tables.lake_days(lake, first, last))
+    if cache:
+        clean_rows = clean_rows.persist()
     try:
         features = quality.with_features(clean_rows)
         now = created_at if created_at is not None else F.current_timestamp()
