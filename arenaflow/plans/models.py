@@ -220,7 +220,8 @@ def extended_features(lake: DataFrame) -> DataFrame:
     ``avg_kills``, ``avg_deaths`` and ``avg_assists`` cover the same player's
     strictly earlier games by (match time, match id), 0 when there are none.
     """
-    rows = quality.with_features(quality.distinct_participants(quality.clean(lake))).where(F.col("win").isNotNull())
+    known = quality.clean(lake).where(F.col("win").isNotNull())
+    rows = quality.with_features(quality.distinct_participants(known))
     rows = rows.withColumn("_t", M.epoch_millis("match_timestamp"))
     history = sequences.earlier_sums(
         rows,
@@ -237,8 +238,9 @@ def extended_features(lake: DataFrame) -> DataFrame:
     return history.select(
         "match_id",
         "summoner_name",
-        _code(rows, "champion_name").alias("champion_id"),
-        _code(rows, "position").alias("role_encoded"),
+        # Replays do not change the set of names, so the codes skip de-duplication.
+        _code(known, "champion_name").alias("champion_id"),
+        _code(known, "position").alias("role_encoded"),
         mean("_k").alias("avg_kills"),
         mean("_d").alias("avg_deaths"),
         mean("_a").alias("avg_assists"),
