@@ -107,3 +107,18 @@ def test_windowed_stats_on_a_stream_with_watermark(spark, small_dir, workdir):
     batch = live.windowed_champion_stats(flatten.live_rows(tables.read_table(spark, small_dir, "match_messages")))
     streamed = spark.table("windows_test").groupBy("window_start", "champion_name").agg(F.max("total_matches").alias("n"))
     assert streamed.count() == batch.count()
+
+
+def test_running_counts_survive_a_restart(spark, small_dir, workdir):
+    table = pq.read_table(tables.table_path(small_dir, "match_messages"))
+    main = table.filter(pc.equal(table["topic"], "game_matches"))
+    cut = int(pc.min(main["offset"]).as_py()) + 50
+    archive = f"{workdir}/archive"
+    os.makedirs(archive)
+    pq.write_table(main.filter(pc.less(main["offset"], cut)), f"{archive}/part-0.parquet")
+    ingest.run_until_caught_up(live.stream_champion_counts(spark, archive, f"{workdir}/counts", f"{workdir}/ck"))
+    pq.write_table(main.filter(pc.greater_equal(main["offset"], cut)), f"{archive}/part-1.parquet")
+    ingest.run_until_caught_up(live.stream_champion_counts(spark, archive, f"{workdir}/counts", f"{workdir}/ck"))
+    running = {r["champion_name"]: (r["picks"], r["wins"]) for r in live.latest_snapshot(spark, f"{workdir}/counts").collect()}
+    batch = stats.champion_stats_live(flatten.live_rows(tables.read_table(spark, small_dir, "match_messages")))
+    assert running == {r["champion_name"]: (r["games_played"], r["wins"]) for r in batch.collect()}
