@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 
@@ -122,3 +123,51 @@ def test_running_counts_survive_a_restart(spark, small_dir, workdir):
     running = {r["champion_name"]: (r["picks"], r["wins"]) for r in live.latest_snapshot(spark, f"{workdir}/counts").collect()}
     batch = stats.champion_stats_live(flatten.live_rows(tables.read_table(spark, small_dir, "match_messages")))
     assert running == {r["champion_name"]: (r["games_played"], r["wins"]) for r in batch.collect()}
+
+
+def made_up_match(match_id: str, created_ms: int, champion: str) -> bytes:
+    """An invented one-player match document for the late-data test."""
+    doc = {"metadata": {"matchId": match_id}, "info": {"gameCreation": created_ms, "gameDuration": 1800, "participants": [
+        {"participantId": 1, "summonerName": "p", "championName": champion, "teamId": 100, "teamPosition": "TOP",
+         "win": True, "kills": 1, "deaths": 1, "assists": 1, "totalDamageDealtToChampions": 100, "goldEarned": 100,
+         "totalMinionsKilled": 1, "neutralMinionsKilled": 1, "visionScore": 1}]}}
+    return json.dumps(doc).encode()
+
+
+def write_log(path: str, first_offset: int, values: list[bytes]) -> None:
+    import datetime as dt
+
+    import pyarrow as pa
+
+    n = len(values)
+    pq.write_table(pa.table({
+        "topic": ["game_matches"] * n,
+        "partition": pa.array([0] * n, pa.int32()),
+        "offset": pa.array(range(first_offset, first_offset + n), pa.int64()),
+        "timestamp": pa.array([dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)] * n, pa.timestamp("us", tz="UTC")),
+        "value": pa.array(values, pa.binary()),
+    }), path)
+
+
+def test_watermark_drops_rows_for_closed_windows(spark, workdir):
+    t0 = 1_709_251_200_000  # 2024-03-01T00:00Z
+    archive = f"{workdir}/archive"
+    os.makedirs(archive)
+    write_log(f"{archive}/part-0.parquet", 0, [made_up_match("A", t0, "Ahri"), made_up_match("B", t0 + 3 * 3_600_000, "Ahri")])
+    stream = ingest.topic_stream_df(spark, archive, progress_path=f"{workdir}/p.json")
+    windows = live.windowed_champion_stats(flatten.live_rows(stream, topic=None), "5 minutes", watermark="10 minutes")
+
+    def start():
+        return windows.writeStream.format("parquet").option("path", f"{workdir}/out").option(
+            "checkpointLocation", f"{workdir}/ck").outputMode("append").start()
+
+    ingest.run_until_caught_up(start())
+    # A late copy of the first window's match, then an event far ahead that closes later windows.
+    write_log(f"{archive}/part-1.parquet", 2, [made_up_match("C", t0 + 60_000, "Ahri"),
+                                               made_up_match("D", t0 + 6 * 3_600_000, "Ahri")])
+    ingest.run_until_caught_up(start())
+    ingest.run_until_caught_up(start())
+    out = {r["window_start"]: r["total_matches"] for r in spark.read.parquet(f"{workdir}/out").collect()}
+    first = min(out)
+    assert out[first] == 1  # the late row for the closed window was dropped
+    assert len(out) == 2    # the first two windows were emitted; the newest is still open
