@@ -221,11 +221,10 @@ def _backlog(pos: dict[int, int], bounds: dict[int, tuple[int, int]]) -> int:
 
 
 def _advance(pos: dict[int, int], ends: dict[int, int], cap: int) -> dict[int, int]:
-    """Move ``pos`` towards ``ends`` by at most ``cap`` offsets in total.
+    """Move ``pos`` towards ``ends`` by ``min(cap, total backlog)`` offsets.
 
-    The budget is shared in proportion to each partition's backlog, the
-    remainder going to partitions in order; every partition with a backlog
-    moves when the budget allows.
+    The budget is shared in proportion to each partition's backlog, rounded
+    down; the few offsets left by rounding go to partitions in order.
     """
     backlog = {p: max(0, ends[p] - pos.get(p, ends[p])) for p in ends}
     total = sum(backlog.values())

@@ -73,3 +73,23 @@ def test_restart_position_comes_from_the_progress_file(workdir, small_dir):
     again = topic_stream.TopicArchiveReader({"path": path, "maxOffsetsPerTrigger": "30", "progressPath": progress})
     nxt = again.latestOffset()
     assert sum(nxt.values()) - sum(end.values()) == 30
+
+
+def test_advance_properties():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(
+        st.lists(st.tuples(st.integers(0, 10_000), st.integers(0, 5_000)), min_size=1, max_size=8),
+        st.integers(1, 20_000),
+    )
+    def check(parts, cap):
+        pos = {p: start for p, (start, _) in enumerate(parts)}
+        ends = {p: start + extra for p, (start, extra) in enumerate(parts)}
+        step = topic_stream._advance(pos, ends, cap)
+        backlog = sum(ends[p] - pos[p] for p in pos)
+        assert sum(step[p] - pos[p] for p in pos) == min(cap, backlog)
+        assert all(pos[p] <= step[p] <= ends[p] for p in pos)
+
+    check()
