@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows that repeat both id and text, one stays.
     """
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    left = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("_kept")), "left_semi")
-    return left.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicates.near_duplicates(docs)
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
