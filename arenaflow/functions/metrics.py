@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 MS_THRESHOLD = 1_000_000_000_000  # epochs above 1e12 are milliseconds
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896  # 0001-01-01 and 9999-12-31
 
 
 def _c(col: Column | str) -> Column:
@@ -35,13 +36,15 @@ def epoch_millis(epoch: Column | str) -> Column:
 
 
 def event_time(epoch: Column | str) -> Column:
-    """Timestamp (an instant) of an epoch read as ms above 1e12, else as seconds."""
-    return F.timestamp_millis(epoch_millis(epoch))
+    """Timestamp (an instant) of an epoch read as ms above 1e12, else as seconds; null outside the years 1 to 9999."""
+    ms = epoch_millis(epoch)
+    return F.timestamp_millis(F.when(ms.between(FIRST_DAY * MS_PER_DAY, (LAST_DAY + 1) * MS_PER_DAY - 1), ms))
 
 
 def utc_unix_date(epoch: Column | str) -> Column:
-    """Days since 1970-01-01 in UTC of an epoch with unit detection."""
-    return F.floor(epoch_millis(epoch) / F.lit(MS_PER_DAY)).cast("int")
+    """Days since 1970-01-01 in UTC of an epoch with unit detection; null outside the years 1 to 9999."""
+    day = F.floor(epoch_millis(epoch) / F.lit(MS_PER_DAY))
+    return F.when(day.between(FIRST_DAY, LAST_DAY), day).try_cast("int")
 
 
 def utc_date(epoch: Column | str) -> Column:
@@ -84,14 +87,14 @@ def kda(kills: Column | str, deaths: Column | str, assists: Column | str) -> Col
 
     Rounded to 2 places half away from zero.  Negative deaths still divide.
     """
-    k, d, a = _c(kills), _c(deaths), _c(assists)
+    k, d, a = _c(kills).cast("long"), _c(deaths), _c(assists).cast("long")
     raw = F.when(d == 0, (k + a).cast("double")).otherwise(F.try_divide(k + a, d))
     return F.round(raw, 2)
 
 
 def kda_calculated(kills: Column | str, deaths: Column | str, assists: Column | str) -> Column:
     """Cleaned-row KDA: kills + assists when deaths is 0, else the ratio rounded to 2 places."""
-    k, d, a = _c(kills), _c(deaths), _c(assists)
+    k, d, a = _c(kills).cast("long"), _c(deaths), _c(assists).cast("long")
     return F.when(d == 0, (k + a).cast("double")).otherwise(F.round(F.try_divide(k + a, d), 2))
 
 
@@ -101,19 +104,19 @@ def kda_landed(kills: Column | str, deaths: Column | str, assists: Column | str)
     ``bround`` rounds the shortest decimal form of the double, so an exact tie
     such as 1/8 = 0.125 becomes 0.12, as exact decimal arithmetic gives.
     """
-    k, d, a = _c(kills), _c(deaths), _c(assists)
+    k, d, a = _c(kills).cast("long"), _c(deaths), _c(assists).cast("long")
     return F.when(d > 0, F.bround(F.try_divide(k + a, d), 2)).otherwise((k + a).cast("double"))
 
 
 def kda_api(kills: Column | str, deaths: Column | str, assists: Column | str) -> Column:
     """Crawler KDA: (kills + assists) / max(deaths, 1), ties rounded to even."""
-    k, d, a = _c(kills), _c(deaths), _c(assists)
+    k, d, a = _c(kills).cast("long"), _c(deaths), _c(assists).cast("long")
     return F.bround(F.try_divide(k + a, F.greatest(d, F.lit(1))), 2)
 
 
 def creep_score(lane: Column | str, neutral: Column | str) -> Column:
-    """Lane plus neutral minions; null when either is null (callers pick defaults)."""
-    return _c(lane) + _c(neutral)
+    """Lane plus neutral minions; null when either is null (callers pick defaults) or the sum is no int."""
+    return (_c(lane).cast("long") + _c(neutral)).try_cast("int")
 
 
 def per_minute(value: Column | str, duration_s: Column | str) -> Column:
@@ -130,7 +133,7 @@ def kill_participation(kills: Column | str, assists: Column | str) -> Column:
 
     The divisor is a constant 10, not the team's kills, so the value can exceed 1.
     """
-    return F.round((_c(kills) + _c(assists)) / F.lit(10.0), 2)
+    return F.round((_c(kills).cast("long") + _c(assists)) / F.lit(10.0), 2)
 
 
 def position_code(position: Column | str) -> Column:

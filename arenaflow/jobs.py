@@ -545,7 +545,7 @@ def model_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     model = models.fit_logistic(split.where(F.col("split") == "train"))
     model.write().save(f"{run}/model")
     other = spark.newSession()
-    loaded = models.load_model(f"{run}/model")
+    loaded = models.load_model(f"{run}/model", other)
     cases = tables.read_table(spark, d, "scoring_cases")
     complete = models.complete_rows(cases, models.BASE_FEATURES)
     saved_p = models.win_probability(model, complete).select("case_id", F.col("win_probability").alias("saved_probability"))

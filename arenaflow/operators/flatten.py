@@ -196,7 +196,7 @@ def strict_rows(messages: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFram
         p["assists"].alias("assists"),
         p["totalDamageDealtToChampions"].alias("total_damage_dealt"),
         p["goldEarned"].alias("gold_earned"),
-        (p["totalMinionsKilled"] + F.coalesce(p["neutralMinionsKilled"], F.lit(0))).alias("cs"),
+        M.creep_score(p["totalMinionsKilled"], F.coalesce(p["neutralMinionsKilled"], F.lit(0))).alias("cs"),
         p["visionScore"].alias("vision_score"),
     )
 
@@ -236,7 +236,7 @@ def landed_rows(messages: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFram
         M.kda_landed(kills, deaths, assists).alias("kda"),
         p["goldEarned"].alias("gold_earned"),
         p["totalDamageDealtToChampions"].alias("total_damage"),
-        (F.coalesce(p["totalMinionsKilled"], zero) + F.coalesce(p["neutralMinionsKilled"], zero)).alias("cs"),
+        M.creep_score(F.coalesce(p["totalMinionsKilled"], zero), F.coalesce(p["neutralMinionsKilled"], zero)).alias("cs"),
         p["visionScore"].alias("vision_score"),
         F.col("offset").alias("kafka_offset"),
         F.col("partition").alias("kafka_partition"),
@@ -300,7 +300,7 @@ def api_rows(matches: DataFrame, run_time: Column | None = None, match_col: str
         M.kda_api(p["kills"], p["deaths"], p["assists"]).alias("kda"),
         p["goldEarned"].alias("gold_earned"),
         p["totalDamageDealtToChampions"].alias("total_damage"),
-        (p["totalMinionsKilled"] + p["neutralMinionsKilled"]).alias("cs"),
+        M.creep_score(p["totalMinionsKilled"], p["neutralMinionsKilled"]).alias("cs"),
         p["visionScore"].alias("vision_score"),
         F.lit(0).cast("long").alias("kafka_offset"),
         F.lit(0).alias("kafka_partition"),

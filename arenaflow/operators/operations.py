@@ -55,7 +55,7 @@ def arrival_lag_report(messages: DataFrame, topic: str = flatten.MAIN_TOPIC) ->
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("delay_us") > 600_000_000).alias("late_10m"),
         F.floor(F.max("delay_us") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
-        (F.sum("delay_us").cast("double") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_delay_s"),
+        (F.sum(F.col("delay_us").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_delay_s"),
     )
 
 

@@ -19,14 +19,16 @@ from arenaflow.sources import sinks
 def first_fetches(responses: DataFrame) -> DataFrame:
     """The earliest successful fetch of each match whose body is a match object with an ``info`` object.
 
-    ``min_by`` is a partial aggregate, so a match fetched many times costs one
+    A match is known by the id in its body; of fetches at the same time, the one
+    with the smallest body counts.  ``min_by`` is a partial aggregate, so a match fetched many times costs one
     row per task before the shuffle.
     """
     parsed = flatten.parse_matches(
         responses.where(F.col("http_status") == 200).withColumn("value", F.col("body")), schemas.MATCH
     )
     usable = parsed.where(F.col("match")["info"].isNotNull())
-    return usable.groupBy("match_id").agg(F.min_by("match", "fetched_at").alias("match"))
+    body_id = F.col("match")["metadata"]["matchId"]
+    return usable.groupBy(body_id.alias("match_id")).agg(F.min_by("match", F.struct("fetched_at", "body")).alias("match"))
 
 
 def unpublished_records(responses: DataFrame, published: DataFrame, run_time=None) -> DataFrame:
@@ -45,12 +47,17 @@ def ingest_responses(
 ) -> DataFrame:
     """Publish each new record once as a JSON message and record the published match ids.
 
-    The records are materialised once, so the messages, the id table and the
-    returned rows agree.
+    Ids that earlier runs recorded at ``published_path`` are skipped too.  The
+    records are materialised once, so the messages, the id table and the returned
+    rows agree.
     """
+    if sinks.path_exists(spark, published_path):
+        published = published.select("match_id").union(spark.read.parquet(published_path).select("match_id"))
     records = unpublished_records(responses, published, F.current_timestamp())
-    records.write.parquet(f"{published_path}_records")
-    written = spark.read.parquet(f"{published_path}_records").select(*flatten.API_COLUMNS)
-    sinks.publish_json(written, F.col("match_id")).write.parquet(topic_path)
-    written.groupBy("match_id").agg(F.current_timestamp().alias("published_at")).write.parquet(published_path)
+    staged = sinks.new_run_dir(spark, "crawler-records")
+    records.write.parquet(staged)
+    written = spark.read.schema(records.schema).parquet(staged).select(*flatten.API_COLUMNS)
+    sinks.publish_json(written, F.col("match_id")).write.mode("append").parquet(topic_path)
+    ids = written.groupBy("match_id").agg(F.current_timestamp().alias("published_at"))
+    ids.write.mode("append").parquet(published_path)
     return written

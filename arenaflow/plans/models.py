@@ -193,9 +193,10 @@ def prediction_summary(predicted: DataFrame) -> DataFrame:
     )
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a saved model; fails when nothing is saved at ``path``."""
-    return PipelineModel.load(path)
+def load_model(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model, into ``session`` where one is given; fails when nothing is saved at ``path``."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)
 
 
 # --------------------------------------------------------------------------

@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Scan an archived topic log at a path of its own."""
+    return spark.read.schema(schemas.TABLES["match_messages"]).parquet(log_path)
+
+
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
     """Scan a lake table (a file, or a folder partitioned by ``ingest_date``) in the declared columns.
 

@@ -33,7 +33,7 @@ def live_documents(
     log_path: str,
     out_path: str,
     checkpoint: str,
-    max_messages: int | None = None,
+    max_per_trigger: int | None = None,
     every: str | None = None,
     bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
@@ -41,12 +41,11 @@ def live_documents(
 
     Documents carry no id, so a re-delivered message adds its rows again, as
     the dashboards expect.  The file sink commits each batch exactly once.
-    ``max_messages`` caps a micro-batch and ``every`` (such as ``"30 seconds"``)
+    ``max_per_trigger`` caps a micro-batch and ``every`` (such as ``"30 seconds"``)
     sets the trigger interval; together they bound the load per batch.
     """
     stream = ingest.topic_stream_df(
-        spark, log_path, max_offsets_per_trigger=max_messages, progress_path=f"{checkpoint}/source-progress.json",
-        bootstrap_servers=bootstrap_servers,
+        spark, log_path, max_per_trigger=max_per_trigger, bootstrap_servers=bootstrap_servers
     )
     docs = flatten.live_rows(stream, topic=None)
     return _file_sink(docs, out_path, f"{checkpoint}/query", every)
@@ -76,9 +75,11 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_dedup(spark: SparkSession, log_path: str, out_path: str, checkpoint: str) -> StreamingQuery:
+def stream_dedup(
+    spark: SparkSession, log_path: str, out_path: str, checkpoint: str, bootstrap_servers: str | None = None
+) -> StreamingQuery:
     """Emit each match of the topic once, keeping the seen ids in the checkpoint."""
-    stream = ingest.topic_stream_df(spark, log_path, progress_path=f"{checkpoint}/source-progress.json")
+    stream = ingest.topic_stream_df(spark, log_path, bootstrap_servers=bootstrap_servers)
     return _file_sink(first_deliveries(stream), out_path, f"{checkpoint}/query")
 
 
@@ -90,7 +91,8 @@ def champion_counts(live: DataFrame) -> DataFrame:
 
 
 def stream_champion_counts(
-    spark: SparkSession, log_path: str, out_path: str, checkpoint: str, max_messages: int | None = None
+    spark: SparkSession, log_path: str, out_path: str, checkpoint: str, max_per_trigger: int | None = None,
+    bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
     """Keep running per-champion counts; each batch writes the full state under its batch id.
 
@@ -99,7 +101,7 @@ def stream_champion_counts(
     batch id holds the current figures.
     """
     stream = ingest.topic_stream_df(
-        spark, log_path, max_offsets_per_trigger=max_messages, progress_path=f"{checkpoint}/source-progress.json"
+        spark, log_path, max_per_trigger=max_per_trigger, bootstrap_servers=bootstrap_servers
     )
     counts = champion_counts(flatten.live_rows(stream, topic=None))
 
@@ -135,11 +137,12 @@ def score_documents(model: PipelineModel, live: DataFrame) -> DataFrame:
 
 
 def stream_predict(
-    spark: SparkSession, log_path: str, model_path: str, out_path: str, checkpoint: str
+    spark: SparkSession, log_path: str, model_path: str, out_path: str, checkpoint: str,
+    bootstrap_servers: str | None = None,
 ) -> StreamingQuery:
     """Score every live document with the saved model as the stream arrives."""
     model = models.load_model(model_path)
-    stream = ingest.topic_stream_df(spark, log_path, progress_path=f"{checkpoint}/source-progress.json")
+    stream = ingest.topic_stream_df(spark, log_path, bootstrap_servers=bootstrap_servers)
     return _file_sink(score_documents(model, flatten.live_rows(stream, topic=None)), out_path, f"{checkpoint}/query")
 
 

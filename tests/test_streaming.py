@@ -19,7 +19,7 @@ from compare import assert_same_rows
 
 def test_landing_stream_equals_batch_flattening(spark, small_dir, workdir):
     log = tables.table_path(small_dir, "match_messages")
-    q = ingest.land_topic(spark, log, f"{workdir}/lake", f"{workdir}/m", f"{workdir}/c", f"{workdir}/ck", max_messages=120)
+    q = ingest.land_topic(spark, log, f"{workdir}/lake", f"{workdir}/m", f"{workdir}/c", f"{workdir}/ck")
     ingest.run_until_caught_up(q)
     streamed = ingest.read_landed(spark, f"{workdir}/lake")
     batch = flatten.landed_rows(tables.read_table(spark, small_dir, "match_messages"))
@@ -47,20 +47,37 @@ def test_bounded_batches_cover_every_offset_once(spark, small_dir):
 
 
 def test_restart_neither_loses_nor_repeats(spark, small_dir, workdir):
-    log = tables.table_path(small_dir, "match_messages")
-    args = (spark, log, f"{workdir}/lake", f"{workdir}/m", f"{workdir}/c", f"{workdir}/ck")
-    q = ingest.land_topic(*args, max_messages=60)
+    messages = tables.read_table(spark, small_dir, "match_messages")
+    messages.repartition(6, "partition", "offset").write.parquet(f"{workdir}/log")
+    args = (spark, f"{workdir}/log", f"{workdir}/lake", f"{workdir}/m", f"{workdir}/c", f"{workdir}/ck")
+    q = ingest.land_topic(*args, max_per_trigger=1)
     deadline = time.time() + 120
     while time.time() < deadline and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
         time.sleep(0.2)
     q.stop()
-    first = spark.read.parquet(f"{workdir}/m").count()
-    ingest.run_until_caught_up(ingest.land_topic(*args, max_messages=60))
+    assert spark.read.parquet(f"{workdir}/m").count() >= 1
+    ingest.run_until_caught_up(ingest.land_topic(*args, max_per_trigger=1))
     landed = ingest.read_landed(spark, f"{workdir}/lake")
-    assert first >= 1
-    assert landed.count() == flatten.landed_rows(tables.read_table(spark, small_dir, "match_messages")).count()
-    per_message = landed.groupBy("kafka_partition", "kafka_offset", "match_id").count()
-    assert per_message.where("count > 10").count() == 0
+    expected = flatten.landed_rows(messages)
+    assert_same_rows([tuple(r) for r in landed.collect()], [tuple(r) for r in expected.collect()], landed.columns)
+
+
+def test_extreme_numbers_do_not_stop_a_job(spark, workdir):
+    """Invented matches with epochs in nanoseconds, at zero and at the limit, and counts near the limit of an int."""
+    good = json.loads(made_up_match("ok", 1_709_251_200_000, "Ahri"))
+    values = [json.dumps(good).encode()]
+    for k, created in enumerate((1_709_251_200_000_000_000, 0, 2**63 - 1, -(2**63))):
+        odd = json.loads(json.dumps(good))
+        odd["metadata"]["matchId"], odd["info"]["gameCreation"] = f"odd{k}", created
+        player = odd["info"]["participants"][0]
+        player |= {name: 2**31 - 1 for name in ("kills", "assists", "totalMinionsKilled", "neutralMinionsKilled")}
+        values.append(json.dumps(odd).encode())
+    os.makedirs(f"{workdir}/log")
+    write_log(f"{workdir}/log/part-0.parquet", 0, values)
+    messages = tables.read_log(spark, f"{workdir}/log")
+    for rows in (flatten.live_rows(messages), flatten.landed_rows(messages), flatten.strict_rows(messages)):
+        assert {r["match_id"] for r in rows.collect()} >= {"ok"}
+    assert live.windowed_champion_stats(flatten.live_rows(messages)).count() >= 1
 
 
 def test_resume_from_committed_offsets(spark, small_dir):
@@ -99,7 +116,7 @@ def test_running_counts_equal_batch_stats(spark, small_dir):
 
 
 def test_windowed_stats_on_a_stream_with_watermark(spark, small_dir, workdir):
-    stream = ingest.topic_stream_df(spark, tables.table_path(small_dir, "match_messages"), progress_path=f"{workdir}/p.json")
+    stream = ingest.topic_stream_df(spark, tables.table_path(small_dir, "match_messages"))
     windows = live.windowed_champion_stats(flatten.live_rows(stream, topic=None), "5 minutes", watermark="10 minutes")
     q = windows.writeStream.format("memory").queryName("windows_test").outputMode("update").option(
         "checkpointLocation", f"{workdir}/ck"
@@ -154,7 +171,7 @@ def test_watermark_drops_rows_for_closed_windows(spark, workdir):
     archive = f"{workdir}/archive"
     os.makedirs(archive)
     write_log(f"{archive}/part-0.parquet", 0, [made_up_match("A", t0, "Ahri"), made_up_match("B", t0 + 3 * 3_600_000, "Ahri")])
-    stream = ingest.topic_stream_df(spark, archive, progress_path=f"{workdir}/p.json")
+    stream = ingest.topic_stream_df(spark, archive)
     windows = live.windowed_champion_stats(flatten.live_rows(stream, topic=None), "5 minutes", watermark="10 minutes")
 
     def start():
