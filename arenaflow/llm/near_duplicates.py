@@ -8,7 +8,8 @@ bucket.
 
 A bucket gives a few stars, not all its pairs: every member is compared with the
 members that share most buckets with others, which are the likely originals of a
-group of copies.  Every candidate link is confirmed on the full sets, and linked
+group of copies.  Members that this leaves in different groups meet again by
+their rarest runs of words, so no link hangs on the choice of centres.  Every candidate link is confirmed on the full sets, and linked
 documents form components.
 """
 
@@ -144,14 +145,18 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids[start:stop], shingles], ["node", "shingles"])
 
 
-def candidate_links(keys: DataFrame, centres: int = CENTRES) -> DataFrame:
-    """Pairs ``centre``, ``node`` to compare, from rows of ``node`` and its ``bands``.
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """Members of every bucket that holds at least two, as ``key``, ``node`` and the bucket's ``size``."""
+    dealt = keys.select("node", F.explode("bands").alias("key"))
+    sizes = dealt.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return texts.saved(dealt.join(sizes, "key"), "shared-buckets")
+
+
+def candidate_links(shared: DataFrame, centres: int = CENTRES) -> DataFrame:
+    """Pairs ``centre``, ``node`` to compare, from the result of :func:`shared_buckets`.
 
     At most ``centres`` pairs come from each member of a bucket, whatever its size.
     """
-    dealt = keys.select("node", F.explode("bands").alias("key"))
-    sizes = dealt.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = texts.saved(dealt.join(sizes, "key"), "shared-buckets")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     by_weight = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     stars = (
@@ -164,11 +169,55 @@ def candidate_links(keys: DataFrame, centres: int = CENTRES) -> DataFrame:
     return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
 
 
+def full_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The whole shingle set of each ``node``, saved because it is read more than once."""
+    chosen = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    return texts.saved(chosen.mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+
+
+def remaining_links(
+    shared: DataFrame, groups: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT, centres: int = CENTRES
+) -> DataFrame:
+    """Pairs that the stars of a large bucket left in different ``groups`` though they may be similar.
+
+    Two sets with ``percent`` of their union in common must share one of their
+    rarest shingles, those that are left when ``percent`` of either set is put
+    aside.  So members of buckets with several groups meet again by their rarest
+    shingles, and members of different groups are paired there, if what follows
+    in both sets could still reach the limit.  A family of texts that differ by
+    more than that gives hardly any pairs.
+    """
+    group = F.coalesce("component", "node").alias("component")
+    members = shared.where(F.col("size") > centres + 1).join(groups, "node", "left").select("key", "node", group)
+    mixed = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    unsettled = texts.saved(members.join(mixed, "key", "left_semi").select("node", "component").distinct(), "unsettled")
+    sets = full_sets(unsettled, docs).withColumn("text", F.xxhash64("shingles")).withColumn("n", F.size("shingles"))
+    dealt = sets.select("node", "text", "n", F.explode("shingles").alias("key"))
+    common = dealt.groupBy("key").agg(F.count("*").alias("texts"))
+    rarest = Window.partitionBy("node", "text").orderBy("texts", "key")
+    rare = (
+        dealt.join(common, "key")
+        .withColumn("rank", F.row_number().over(rarest))
+        .where((F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("texts") > 1))
+        .join(unsettled, "node")
+        .select("key", "node", "component", "n", "rank")
+    )
+    rare = texts.saved(rare, "rare-shingles")
+    parts = rare.groupBy("key", "component").agg(F.count("*").alias("size"))
+    main = parts.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("main"))
+    others = rare.join(main, "key").where("component != main")
+    others = others.selectExpr("key", "node centre", "component own", "n m", "rank other_rank")
+    # At the rarest shingle that two sets share, only what both hold from there on can be common.
+    most = 1 + F.least(F.col("n") - F.col("rank"), F.col("m") - F.col("other_rank"))
+    enough = most * (100 + percent) >= (F.col("n") + F.col("m")) * percent
+    pairs = rare.join(others, "key").where((F.col("component") != F.col("own")) & enough)
+    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Pairs whose full shingle sets have at least ``percent`` of their union in common."""
     wanted = pairs.select("node").union(pairs.select("centre")).distinct()
-    chosen = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-    sets = texts.saved(chosen.mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
+    sets = full_sets(wanted, docs)
     other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("other"))
     shared = F.size(F.array_intersect("shingles", "other"))
     union = F.size("shingles") + F.size("other") - F.col("shared")
@@ -198,7 +247,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = texts.saved(small.union(least.select("u", F.col("m").alias("v"))).distinct(), "links")
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, centres: int = CENTRES) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents with equal sets are compared once, as their smallest id.  Texts
@@ -213,8 +262,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     full = signed.where("n_shingles > 0 and doc_id is not null")
     distinct = full.groupBy(*same).agg(F.min("doc_id").alias("node"))
     keys = full.join(distinct.select("node"), full["doc_id"] == F.col("node"), "left_semi")
-    pairs = texts.saved(candidate_links(keys.select(F.col("doc_id").alias("node"), "bands")), "candidates")
+    shared = shared_buckets(keys.select(F.col("doc_id").alias("node"), "bands"))
+    pairs = texts.saved(candidate_links(shared, centres), "candidates")
     groups = components(confirmed(pairs, docs, percent))
+    rest = texts.saved(remaining_links(shared, groups, docs, percent, centres), "remaining-candidates")
+    if not rest.isEmpty():
+        found = confirmed(rest, docs, percent)
+        groups = components(found.union(groups.select("node", F.col("component").alias("centre"))))
     of_set = distinct.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = signed.drop("bands").join(of_set, list(same), "left")
     own = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))

@@ -121,6 +121,33 @@ def test_sketch_of_odd_texts(odd_documents, no_documents):
     assert by_id(paragraph_sketch.compare_versions(versions))[5]["near_next"] == 0
 
 
+def groups_by_brute_force(docs):
+    """Shingle count and smallest reachable id of each text, from all pairs."""
+    words = {i: t.split() for i, t in docs.items()}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in words.items()}
+    links = [(i, j) for i in docs for j in docs if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    group, before = {i: i for i in docs}, None
+    while group != before:
+        before = dict(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    return {i: (len(sets[i]), group[i]) for i in docs}
+
+
+def test_links_do_not_hang_on_the_centres(spark):
+    rng = random.Random(4)
+    base, docs = [f"w{rng.randrange(3000)}" for _ in range(300)], {}
+    for _ in range(25):
+        changed = {k: f"n{rng.randrange(10**9)}" for k in rng.sample(range(300), 7)}
+        for twin in range(2):
+            docs[len(docs)] = " ".join([changed.get(k, w) for k, w in enumerate(base)] + ["end"] * twin)
+    df = spark.createDataFrame([*docs.items()], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(df, centres=1).collect()
+    expected = groups_by_brute_force(docs)
+    assert len({c for _, c in expected.values()}) > 10
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+
+
 def test_groups_equal_brute_force(spark, odd_documents, no_documents):
     rng = random.Random(2)
     docs = {}
@@ -129,17 +156,8 @@ def test_groups_equal_brute_force(spark, odd_documents, no_documents):
         for copy in range(8):
             changed = [w if rng.random() > 0.003 * copy else "new" for w in words]
             docs[len(docs)] = " ".join(changed)
-    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for i, w in ((i, t.split()) for i, t in docs.items())}
-    group = {i: i for i in docs}
-    for _ in docs:
-        for i in docs:
-            for j in docs:
-                if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    group[i] = group[j] = min(group[i], group[j])
-        if all(group[group[i]] == group[i] for i in docs):
-            break
     found = near_duplicates.near_duplicates(spark.createDataFrame([*docs.items()], "doc_id long, text string"))
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == {i: (len(sets[i]), group[i]) for i in docs}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == groups_by_brute_force(docs)
     odd = near_duplicates.near_duplicates(odd_documents).collect()
     assert len(odd) == 11 and {r["doc_id"] for r in odd if not r["kept"]} == {6}
     assert near_duplicates.near_duplicates(no_documents).count() == 0
