@@ -26,10 +26,8 @@ from arenaflow.functions import metrics as M
 MAIN_TOPIC = "game_matches"
 FLAT_TOPIC = "game-matches"
 
-# Naming the corrupt-record column explicitly keeps type errors visible: with no
-# options the optimizer may prune the parse schema and miss them.
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+#: Follows every message in its parse; it is found again only when the message is one whole JSON value.
+_END = "_end"
 
 
 def message_text(value: Column | str = "value") -> Column:
@@ -38,6 +36,29 @@ def message_text(value: Column | str = "value") -> Column:
     return v.cast("string")
 
 
+def _as_read(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with text read as VARIANT, which keeps the JSON type (a plain text field takes numbers too)."""
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_as_read(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_read(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
+def _as_declared(value: Column, dtype: T.DataType) -> Column:
+    """A value read as :func:`_as_read` says, as ``dtype``; null where text is declared and something else is found."""
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(dtype, T.StructType):
+        fields = [_as_declared(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType) and _as_read(dtype) != dtype:
+        return F.transform(value, lambda e: _as_declared(e, dtype.elementType))
+    return value
+
+
 def parse_matches(
     messages: DataFrame,
     schema: T.StructType = schemas.MATCH,
@@ -46,26 +67,21 @@ def parse_matches(
 ) -> DataFrame:
     """Add ``out_col``: the message value parsed as a match document.
 
-    Extra JSON fields are ignored; absent, null or wrongly typed fields read as
-    null.  A message that is not a JSON object parses to a struct of nulls.
-    The struct also carries ``_corrupt_record``, the raw text of a message
-    with any parse fault.
+    The value must be one JSON object with nothing but white space around it;
+    any other value gives null.  Extra JSON fields are ignored; absent, null or
+    wrongly typed fields read as null; of a repeated key the last value counts.
     """
-    parse_schema = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(message_text(value_col), parse_schema, _JSON_OPTIONS)
+    parse_schema = T.StructType([*_as_read(schema).fields, T.StructField(_END, T.BooleanType())])
+    # The parser stops after the first value of a text, so the message is parsed as an
+    # array with a known last element: stray text breaks the array or moves that element.
+    wrapped = F.concat(F.lit("["), message_text(value_col), F.lit(f',{{"{_END}":true}}]'))
+    elements = F.from_json(wrapped, T.ArrayType(parse_schema), {"mode": "PERMISSIVE"})
+    whole = lambda e: (F.size(e) == 2) & F.get(e, F.lit(1))[_END]
+    parsed = F.transform(F.array(elements), lambda e: F.when(whole(e), _as_declared(F.get(e, F.lit(0)), schema)))
     # Exploding a one-element array keeps filters on parsed fields above the
     # parse: the optimizer cannot push them below a generator and inline the
     # parse into each predicate, so every message is parsed exactly once.
-    return messages.select("*", F.explode(F.array(parsed)).alias(out_col))
-
-
-def with_variant(messages: DataFrame, out_col: str, value_col: str = "value") -> DataFrame:
-    """Add ``out_col``: the message value as a VARIANT (null when it is not valid JSON).
-
-    The same one-element explode as :func:`parse_matches` keeps the parse from
-    being repeated in pushed-down filters.
-    """
-    return messages.select("*", F.explode(F.array(F.try_parse_json(message_text(value_col)))).alias(out_col))
+    return messages.select("*", F.explode(parsed).alias(out_col))
 
 
 def participants(parsed: DataFrame, keep: Sequence[str] = (), match_col: str = "match") -> DataFrame:
@@ -318,13 +334,12 @@ def api_rows(matches: DataFrame, run_time: Column | None = None, match_col: str
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _typed_field(v: Column, name: str, dtype: T.DataType) -> Column:
-    """Value of top-level field ``name`` if its JSON type fits ``dtype``.
+def _typed_field(raw: Column, dtype: T.DataType) -> Column:
+    """The value of a VARIANT field if its JSON type fits ``dtype``.
 
     Absent gives the type's default; present but null or of another JSON type
     gives null.
     """
-    raw = F.variant_get(v, f"$.{name}", "variant")
     kind = F.schema_of_variant(raw)
     if isinstance(dtype, T.StringType):
         fits, default = kind == "STRING", F.lit("")
@@ -353,11 +368,9 @@ def conform_documents(messages: DataFrame, topic: str | None = FLAT_TOPIC) -> Da
     present but null or of another type gives null; absent gives '' for
     text, 0 for integers, 0.0 for doubles and false for booleans.
     """
-    docs = with_variant(topic_messages(messages, topic), "_doc").select("_doc")
-    docs = docs.where(F.schema_of_variant("_doc").startswith("OBJECT"))
-    return docs.select(
-        *[_typed_field(F.col("_doc"), name, dtype).alias(name) for name, dtype in schemas.DOCUMENT_FIELDS]
-    )
+    anything = T.StructType([T.StructField(name, T.VariantType()) for name, _ in schemas.DOCUMENT_FIELDS])
+    docs = parse_matches(topic_messages(messages, topic), anything, out_col="_doc").where(F.col("_doc").isNotNull())
+    return docs.select(*[_typed_field(F.col("_doc")[name], dtype).alias(name) for name, dtype in schemas.DOCUMENT_FIELDS])
 
 
 # --------------------------------------------------------------------------
@@ -375,15 +388,14 @@ def quarantine(messages: DataFrame, topic: str | None = MAIN_TOPIC) -> DataFrame
     msgs = topic_messages(messages, topic)
     text = message_text("value")
     gives_rows = F.coalesce(F.size(F.col("match")["info"]["participants"]), F.lit(0)) > 0
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(gives_rows, F.lit(None).cast("string"))
-        .when(~is_object, F.lit("not_json"))
+        .when(F.col("match").isNull(), F.lit("not_json"))
         .otherwise(F.lit("no_participants"))
     )
     return (
-        with_variant(parse_matches(msgs), "_doc")
+        parse_matches(msgs)
         .select("partition", "offset", "timestamp", reason.alias("reason"), F.make_valid_utf8(text).alias("value_text"))
         .where(F.col("reason").isNotNull())
     )

@@ -189,11 +189,9 @@ def duplicate_delivery_report(messages: DataFrame, topic: str | None = flatten.M
     Payloads are compared by a 256-bit digest rather than by the bytes, so the
     distinct count shuffles 32 bytes per message instead of the whole match.
     """
-    v = F.col("_doc")
-    match_id = F.try_variant_get(v, "$.metadata.matchId", "string")
-    is_string = F.schema_of_variant(F.variant_get(v, "$.metadata.matchId", "variant")) == "STRING"
-    msgs = flatten.with_variant(flatten.topic_messages(messages, topic), "_doc").select(
-        F.when(is_string, match_id).alias("match_id"),
+    parsed = flatten.parse_matches(flatten.topic_messages(messages, topic), schemas.MATCH_ID)
+    msgs = parsed.select(
+        F.col("match")["metadata"]["matchId"].alias("match_id"),
         F.sha2(F.col("value"), 256).alias("digest"),
         "timestamp",
     )

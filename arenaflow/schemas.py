@@ -33,6 +33,9 @@ PARTICIPANT = T.StructType(
     ]
 )
 
+#: The match id alone.
+MATCH_ID = T.StructType([T.StructField("metadata", T.StructType([T.StructField("matchId", T.StringType())]))])
+
 #: The narrow match document: match id, creation time, duration, roster.
 MATCH = T.StructType(
     [

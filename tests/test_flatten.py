@@ -160,3 +160,33 @@ def test_api_rows_policy(spark):
     assert [r["match_id"] for r in rows] == ["M1"]
     assert rows[0]["position"] == "UNK" and rows[0]["match_timestamp"] == 1673000000
     assert rows[0]["match_date"] == "2023-01-06"
+
+
+def test_one_rule_for_what_a_message_is(spark):
+    from arenaflow.operators import quality
+
+    good = json.dumps(GOLDEN)
+    repeated = good[:-1] + ', "metadata": {"matchId": "LAST"}}'
+    # Made-up faults: stray text, a second value, a cut, an array around the object, and another JSON type.
+    faulty = [good + " x", good + good, good + "," + good, good + "] x", good + ",", good[:-1], f"[{good}]", "7", "null", ""]
+    df = messages(spark, [good, f" {good} \n", repeated, repeated, *faulty, None])
+    assert [r["match_id"] for r in flatten.live_rows(df).collect()] == ["NA1_1234567890"] * 2 + ["LAST"] * 2
+    reasons = {r["offset"] - 100: r["reason"] for r in flatten.quarantine(df).collect()}
+    assert reasons == {4 + i: "not_json" for i in range(len(faulty))} | {4 + len(faulty): "null_value"}
+    report = quality.duplicate_delivery_report(df).collect()
+    assert {r["match_id"]: r["deliveries"] for r in report} == {"NA1_1234567890": 2, "LAST": 2}
+
+
+def test_text_fields_take_text_only(spark):
+    # Made-up values of wrong JSON types.
+    wrong = [player(summonerName=123), player(championName={"a": 1}), player(teamPosition=True), player(summonerName=None)]
+    df = messages(spark, [match(players=[player(), p]) for p in wrong] + [match(match_id=5)])
+    assert flatten.strict_rows(df).count() == 0
+    rows = flatten.live_rows(df.where("offset = 100")).orderBy("summoner_name").collect()
+    assert [r["summoner_name"] for r in rows] == [None, "Player1"]
+
+
+def test_conforming_takes_the_last_of_repeated_keys(spark):
+    df = messages(spark, ['{"kills": 1, "kills": 2, "deaths": null, "position": 5}', '{"kills": 1} x'], "game-matches")
+    (row,) = flatten.conform_documents(df).collect()
+    assert (row["kills"], row["deaths"], row["position"], row["match_id"], row["assists"]) == (2, None, None, "", 0)

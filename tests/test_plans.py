@@ -49,10 +49,9 @@ def test_every_message_reader_parses_once(spark, small_dir):
 
     msgs = tables.read_table(spark, small_dir, "match_messages")
     for df in (flatten.landed_rows(msgs), flatten.strict_rows(msgs), flatten.quarantine(msgs),
-               operations.arrival_lag_report(msgs), quality.match_integrity(msgs), objectives.objective_control(msgs)):
+               operations.arrival_lag_report(msgs), quality.match_integrity(msgs), objectives.objective_control(msgs),
+               flatten.conform_documents(msgs), quality.duplicate_delivery_report(msgs)):
         assert plan_of(df).count("from_json(") == 1
-    for df in (flatten.conform_documents(msgs), quality.duplicate_delivery_report(msgs)):
-        assert plan_of(df).count("parseJson(") == 1
 
 
 def test_topic_filter_in_flatten(spark, small_dir):
