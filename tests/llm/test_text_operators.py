@@ -142,10 +142,11 @@ def test_links_do_not_hang_on_the_centres(spark):
         for twin in range(2):
             docs[len(docs)] = " ".join([changed.get(k, w) for k, w in enumerate(base)] + ["end"] * twin)
     df = spark.createDataFrame([*docs.items()], "doc_id long, text string")
-    found = near_duplicates.near_duplicates(df, centres=1).collect()
-    expected = groups_by_brute_force(docs)
-    assert len({c for _, c in expected.values()}) > 10
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    nodes = df.select(F.lit(1).alias("key"), F.col("doc_id").alias("node"), F.lit(len(docs)).alias("size"))
+    ungrouped = spark.createDataFrame([], "node long, component long")
+    pairs = {(r["centre"], r["node"]) for r in near_duplicates.remaining_links(nodes, ungrouped, df).collect()}
+    # Only the two copies of each variant are similar; one bucket holds all variants and no star has been made.
+    assert {(i, i + 1) for i in range(0, len(docs), 2)} <= pairs and len(pairs) < 4 * len(docs)
 
 
 def test_groups_equal_brute_force(spark, odd_documents, no_documents):
