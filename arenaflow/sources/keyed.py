@@ -28,6 +28,8 @@ from arenaflow.sources import sinks
 
 BUCKET = "key_bucket"
 GEN = "gen"
+#: Folder of an empty file that keeps the columns of a table without rows.
+COLUMNS = "columns"
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +85,9 @@ class KeyedTable:
         return df.drop(GEN)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table: every bucket at its newest generation."""
+        """The table: every bucket at its newest generation; without rows, its columns alone."""
+        if not self.exists(spark):
+            return spark.read.parquet(f"{self.path}/{COLUMNS}")
         return self._read_with_bucket(spark).drop(BUCKET)
 
     def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
@@ -120,6 +124,8 @@ class KeyedTable:
         target = f"{self.path}/{GEN}={generation}"
         if not self.exists(spark):
             new.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(target)
+            if not self.exists(spark):
+                new.drop(BUCKET).limit(0).write.mode("ignore").parquet(f"{self.path}/{COLUMNS}")
             return
         old = self._read_with_bucket(spark)
         content = [c for c in columns if c not in clock]

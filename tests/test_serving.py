@@ -109,3 +109,12 @@ def test_uncommitted_generation_is_ignored(spark, workdir):
     ).parquet(f"{workdir}/t/gen=99999999999999999999")
     os.remove(f"{workdir}/t/gen=99999999999999999999/_SUCCESS")
     assert [tuple(r) for r in table.read(spark).select(*cols).collect()] == [("a", 1)]
+
+
+def test_a_day_without_rows_gives_an_empty_table(spark, small_dir, workdir):
+    lake = tables.read_table(spark, small_dir, "lake_rows")
+    out = etl.ServingTables(f"{workdir}/serving", buckets=2)
+    for _ in range(2):
+        etl.match_etl(spark, lake, "1999-01-01", out)
+    assert out.player_performance.read(spark).columns == schemas.PLAYER_PERFORMANCE_COLUMNS
+    assert out.player_performance.read(spark).count() == out.match_summary.read(spark).count() == 0
