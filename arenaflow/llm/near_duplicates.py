@@ -26,7 +26,9 @@ from arenaflow.llm import texts
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-BINS, ROWS = 256, 7
+BINS = 256
+#: At most this part of the pairs right at the limit may share no bucket.
+MISSED = 1e-5
 #: Centres of stars in each bucket.
 CENTRES = 8
 
@@ -97,17 +99,23 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out[source]
 
 
-def bands(signatures: np.ndarray) -> np.ndarray:
-    """Bucket keys: one 64-bit hash for each band of each signature."""
-    count = BINS // ROWS
-    rows = signatures[:, : count * ROWS].reshape(len(signatures), count, ROWS)
+def band_rows(percent: int) -> int:
+    """The longest bands by which sets with ``percent`` of their union in common still meet, but for :data:`MISSED`."""
+    fits = [r for r in range(1, BINS + 1) if (1 - (percent / 100) ** r) ** (BINS // r) <= MISSED]
+    return max(fits, default=1)
+
+
+def bands(signatures: np.ndarray, length: int) -> np.ndarray:
+    """Bucket keys: one 64-bit hash for each band of ``length`` values of each signature."""
+    count = BINS // length
+    rows = signatures[:, : count * length].reshape(len(signatures), count, length)
     keys = np.arange(count, dtype=np.uint64)[None, :] * _ODD
-    for k in range(ROWS):
+    for k in range(length):
         keys = mixed(keys + rows[:, :, k])
     return keys.view(np.int64)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, docs = batch.column(0), texts.as_bytes(batch.column(1).to_pylist())
         for start, stop in texts.portions([len(d) for d in docs]):
@@ -120,7 +128,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own = hashes[end - n : end]
                     signatures[i] = signature(own)
                     digests[i] = own.sum(), mixed(own ^ _ODD).sum()
-            keys = bands(signatures)
+            keys = bands(signatures, length)
             flat, ends = pa.array(keys.ravel()), np.arange(len(sizes) + 1, dtype=np.int32) * keys.shape[1]
             digests = digests.view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -257,7 +265,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, centres: in
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
-    signed = texts.saved(docs.mapInArrow(_signed, schema), "signatures")
+    length = band_rows(percent)
+    signed = texts.saved(docs.mapInArrow(lambda batches: _signed(batches, length), schema), "signatures")
     same = ("n_shingles", "set_a", "set_b")
     full = signed.where("n_shingles > 0 and doc_id is not null")
     distinct = full.groupBy(*same).agg(F.min("doc_id").alias("node"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from arenaflow.llm import length_buckets, line_quality, near_duplicates, pseudonyms, texts, web_quality
 
+#: Documents with this part of their runs of words in common are near duplicates.
+SIMILAR_PERCENT = 80
+
 
 def drop_poor_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly boilerplate lines."""
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows that repeat both id and text, one stays.
     """
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, SIMILAR_PERCENT)
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti").dropDuplicates(["doc_id", "text"])
 
