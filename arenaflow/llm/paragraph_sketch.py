@@ -1,7 +1,8 @@
 """Fingerprints that tell how much two versions of a document differ.
 
-A fingerprint is an invertible Bloom lookup sketch of the document's paragraphs:
-each paragraph's digest is added to one cell in each of three tables, and a cell
+A fingerprint is an invertible Bloom lookup sketch of the pieces of a document's
+paragraphs.  Lines are cut after words chosen by their hash, so that a change
+moves only the cuts next to it, whatever the punctuation.  Each piece's digest is added to one cell in each of three tables, and a cell
 holds a count and two exclusive-or sums.  Subtracting two sketches cancels what
 both versions share.  Cells left with a single digest give it away; taking it out
 of its other cells frees more, until all differing digests are known.  Where that
@@ -27,15 +28,26 @@ WIDTH = 8
 GROUP = 4
 #: Each retry has tables this many times as wide.
 GROWTH, RETRIES = 4, 8
-#: A paragraph is a line; longer lines are cut at the first sentence end after this many characters.
-LONG_LINE = 200
-
-PARAGRAPH = rf"[^\n]{{{LONG_LINE}}}[^\n.!?]*+[.!?]*+|[^\n]++"
+#: White space and punctuation within a line.
+BREAKS = r"[\s\p{P}&&[^\n]]"
+#: A word with the breaks before it; long runs without breaks count as several words.  Lines of up to 32
+#: characters count as one word, and so do the first 16 characters of a text that starts with a longer line.
+WORD = rf"(?<![^\n])[^\n]{{1,32}}+(?![^\n])|\A[^\n]{{16}}|{BREAKS}*+[^\s\p{{P}}]{{1,16}}+|{BREAKS}++|\n++"
+#: A line is cut after one word in so many, and after the first word of the text.
+WORDS = 16
+#: What the cuts leave, up to a length that any half of a text reaches soon.
+PIECE = r"[^\n]{1,128}+"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct 64-bit digests of the paragraphs of ``text``; none where it has no characters but line breaks."""
-    found = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
+    """Distinct 64-bit digests of the pieces of ``text``; none where it has no characters but line breaks."""
+
+    def with_cut(word: Column, number: Column) -> Column:
+        chosen = (number == 0) | (F.pmod(F.xxhash64(word), F.lit(WORDS)) == 0)
+        return F.when(chosen, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    found = F.regexp_extract_all(F.array_join(F.transform(words, with_cut), ""), F.lit(PIECE), F.lit(0))
     return F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))
 
 
@@ -121,9 +133,10 @@ def differing(one: Column, other: Column) -> Column:
     """How many digests only one of two paragraph lists holds, by sketches that grow until they can be peeled.
 
     Digests are dealt by value into groups of a few, each with sketches of its
-    own, so the work stays in proportion to the length of the document.
+    own.  They are dealt in two steps, so a long document's digests are not gone
+    through once for every group.
     """
-    groups = _div(F.size(one) + F.size(other), GROUP) + 1
+    parts = F.ceil(F.sqrt((F.size(one) + F.size(other)) / GROUP + 1))
 
     def attempt(a: Column, b: Column) -> Callable[[Column, Column], Column]:
         def larger(found: Column, k: Column) -> Column:
@@ -132,18 +145,27 @@ def differing(one: Column, other: Column) -> Column:
 
         return larger
 
-    def in_group(groups: Column, g: Column) -> Column:
-        mine = lambda digests: F.filter(digests, lambda d: F.pmod(d, groups) == g)
-        sides = F.struct(mine(one).alias("one"), mine(other).alias("other"))
-        tries = F.sequence(F.lit(0), F.lit(RETRIES))
-        return _let(sides, lambda s: F.aggregate(tries, F.lit(None).cast("int"), attempt(s["one"], s["other"])))
+    def dealt(sides: Column, place: Callable[[Column], Column], use: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        """``use`` of the digests of both ``sides`` that have a given place."""
 
-    counted = lambda n: F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda g: in_group(n, g))
-    return F.aggregate(_let(groups, counted), F.lit(0), lambda total, n: total + n)
+        def at(g: Column) -> Column:
+            mine = lambda digests: F.filter(digests, lambda d: place(d) == g)
+            return _let(F.struct(mine(sides["one"]).alias("one"), mine(sides["other"]).alias("other")), use)
+
+        return at
+
+    def in_group(s: Column) -> Column:
+        tries = F.sequence(F.lit(0), F.lit(RETRIES))
+        return F.aggregate(tries, F.lit(None).cast("int"), attempt(s["one"], s["other"]))
 
+    def counted(all_: Column) -> Column:
+        n = all_["parts"]
+        each = F.sequence(F.lit(0).cast("long"), n - 1)
+        total = lambda found: F.aggregate(found, F.lit(0), lambda total, more: total + more)
+        inner = lambda s: total(F.transform(each, dealt(s, lambda d: F.pmod(F.call_function("div", d, n), n), in_group)))
+        return total(F.transform(each, dealt(all_, lambda d: F.pmod(d, n), inner)))
 
-def _div(a: Column, b: int) -> Column:
-    return F.call_function("div", a, F.lit(b))
+    return _let(F.struct(one.alias("one"), other.alias("other"), parts.alias("parts")), counted)
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -114,6 +114,20 @@ def test_sketches_find_what_differs(spark):
     assert [r["found"] for r in found] == [r["apart"] for r in found]
 
 
+def test_an_unchanged_half_is_found_without_punctuation(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))
+    halves = [[" ".join(word() for _ in range(n)) for _ in range(3)] for n in (6, 20, 60, 2000)]
+    halves.append(["漢字" * 50, "かな" * 50, "文字" * 50])
+    rows = [(f"{a} {b}", f"{a} {c}", f"{c} {b}") for a, b, c in halves]
+    digests = [paragraph_sketch.paragraph_digests(F.col(c)) for c in "xyz"]
+    found = spark.createDataFrame(rows, "x string, y string, z string").select(
+        paragraph_sketch.likeness(*digests[:2]).alias("start"), paragraph_sketch.likeness(digests[0], digests[2]).alias("end")
+    )
+    found = found.collect()
+    assert all(0 < r["start"] < 1 for r in found) and all(0 < r["end"] < 1 for r in found[1:])
+
+
 def test_sketch_of_odd_texts(odd_documents, no_documents):
     versions = odd_documents.withColumns({"edited": F.col("text"), "next": F.lit(None).cast("string")})
     rows = paragraph_sketch.compare_versions(versions).collect()
