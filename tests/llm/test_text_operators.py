@@ -199,12 +199,18 @@ def test_language_model_counts_and_sums(spark, odd_documents, no_documents):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in rows.values())
     assert restaurant_model.scored(no_documents, train).count() == 0
     index = restaurant_model.inverted(odd_documents, train)
-    counts = restaurant_model.context_counts(index)
+    counts = restaurant_model.context_counts(restaurant_model.word_pairs(index))
     totals = restaurant_model.first_totals(counts)
     model = restaurant_model.probabilities(counts, totals).toPandas()
     assert abs(model["root"].sum() + totals.unseen - 1) < 0.05
 
 
+def test_language_model_tells_words_with_the_same_end_apart(spark):
+    rows = [(i, ("az bz", "cz dz")[i % 2]) for i in range(60)] + [(100, "az bz"), (101, "az dz")]
+    found = by_id(restaurant_model.scored(spark.createDataFrame(rows, "doc_id long, text string"), lambda i: i < 100))
+    assert found[100]["score"] > found[101]["score"] + 0.5
+
+
 def test_language_model_beats_plain_counts_on_unseen_text(spark, small_dir):
     docs = texts.read(spark, small_dir, "documents")
     scores = restaurant_model.document_scores(spark, small_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
