@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from arenaflow import schemas
 from arenaflow.operators import dashboard, flatten, objectives, operations, players, quality, reconcile, stats
 from arenaflow.plans import crawler, etl, models
-from arenaflow.sources import keyed, sinks, tables
+from arenaflow.sources import sinks, tables
 from arenaflow.streaming import ingest, live
 
 #: Default search window and word of the document search.
@@ -350,10 +350,10 @@ def recent_matches(spark: SparkSession, d: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Copy the stored player table, merge all cleaned lake rows into it, return the result."""
-    table = keyed.KeyedTable(f"{_run(spark, 'keyed_upsert')}/player_performance", schemas.PLAYER_KEY, "match_id")
-    table.upsert(spark, _stored(spark, d), schemas.PLAYER_PERFORMANCE_COLUMNS)
-    table.upsert(spark, etl.player_rows(quality.clean(_lake(spark, d))), schemas.PLAYER_PERFORMANCE_COLUMNS)
-    return table.read(spark).select(*schemas.PLAYER_PERFORMANCE_COLUMNS)
+    table = etl.ServingTables(_run(spark, "keyed_upsert")).player_performance
+    table.upsert(spark, _stored(spark, d), unique=True)
+    table.upsert(spark, etl.player_rows(quality.clean(_lake(spark, d))))
+    return table.read(spark)
 
 
 def serving_reconcile(spark: SparkSession, d: str) -> DataFrame:

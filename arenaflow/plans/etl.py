@@ -29,16 +29,7 @@ from arenaflow.sources import keyed, tables
 
 log = logging.getLogger(__name__)
 
-MATCH_SUMMARY_COLUMNS = [
-    "match_id", "match_timestamp", "match_duration", "match_date", "blue_team_win",
-    "blue_kills", "blue_deaths", "blue_assists", "blue_gold", "blue_damage",
-    "red_kills", "red_deaths", "red_assists", "red_gold", "red_damage", "total_players", "created_at",
-]
-CHAMPION_STATS_COLUMNS = [
-    "champion_name", "games_played", "win_rate", "avg_kills", "avg_deaths", "avg_assists", "avg_kda", "avg_gpm",
-    "avg_dpm", "last_updated",
-]
-POSITION_STATS_COLUMNS = ["position", "games_played", "win_rate", "avg_kda", "avg_gpm", "last_updated"]
+MATCH_SUMMARY_COLUMNS = schemas.MATCH_SUMMARY.names
 
 
 @dataclass
@@ -46,29 +37,28 @@ class ServingTables:
     """The five serving tables under one root folder."""
 
     root: str
-    buckets: int = 16
 
     @property
     def player_performance(self) -> keyed.KeyedTable:
-        return keyed.KeyedTable(f"{self.root}/player_performance", schemas.PLAYER_KEY, "match_id", self.buckets)
+        return keyed.KeyedTable(f"{self.root}/player_performance", schemas.PLAYER_KEY, schemas.PLAYER_PERFORMANCE, "match_date")
 
     @property
     def match_summary(self) -> keyed.KeyedTable:
-        return keyed.KeyedTable(f"{self.root}/match_summary", ["match_id"], "match_id", self.buckets)
+        return keyed.KeyedTable(f"{self.root}/match_summary", ["match_id"], schemas.MATCH_SUMMARY, "match_date")
 
     @property
     def match_participants(self) -> keyed.KeyedTable:
         return keyed.KeyedTable(
-            f"{self.root}/match_participants", schemas.MATCH_PARTICIPANTS_KEY, "match_id", self.buckets
+            f"{self.root}/match_participants", schemas.MATCH_PARTICIPANTS_KEY, schemas.MATCH_PARTICIPANTS, "match_date"
         )
 
     @property
     def champion_stats(self) -> keyed.KeyedTable:
-        return keyed.KeyedTable(f"{self.root}/champion_stats", ["champion_name"], "champion_name", 1)
+        return keyed.KeyedTable(f"{self.root}/champion_stats", ["champion_name"], schemas.CHAMPION_STATS)
 
     @property
     def position_stats(self) -> keyed.KeyedTable:
-        return keyed.KeyedTable(f"{self.root}/position_stats", ["position"], "position", 1)
+        return keyed.KeyedTable(f"{self.root}/position_stats", ["position"], schemas.POSITION_STATS)
 
 
 def player_rows(clean_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,14 +90,17 @@ def match_etl(
     clean_rows = quality.clean(day).persist()
     try:
         _log_counts(day, clean_rows, f"match_etl {ingest_date}")
-        out.player_performance.upsert(spark, player_rows(clean_rows), schemas.PLAYER_PERFORMANCE_COLUMNS)
-        out.match_summary.upsert(
-            spark, stats.match_summary(clean_rows, created_at), MATCH_SUMMARY_COLUMNS, clock=["created_at"]
-        )
+        merge_matches(spark, clean_rows, out, created_at)
     finally:
         clean_rows.unpersist()
 
 
+def merge_matches(spark: SparkSession, clean_rows: DataFrame, out: ServingTables, created_at: Column | None = None) -> None:
+    """Merge cleaned rows into ``player_performance`` and their team totals into ``match_summary``."""
+    out.player_performance.upsert(spark, player_rows(clean_rows))
+    out.match_summary.upsert(spark, stats.match_summary(clean_rows, created_at), clock=["created_at"])
+
+
 def stats_etl(
     spark: SparkSession, lake: DataFrame, ingest_date: str | dt.date, out: ServingTables, created_at: Column | None = None
 ) -> None:
@@ -116,12 +109,12 @@ def stats_etl(
     features = quality.with_features(quality.clean(day)).persist()
     try:
         _log_counts(day, features, f"stats_etl {ingest_date}")
-        out.match_participants.upsert(spark, features, schemas.MATCH_PARTICIPANTS_COLUMNS)
+        out.match_participants.upsert(spark, features)
         now = created_at if created_at is not None else F.current_timestamp()
         champ = stats.champion_stats(features).withColumn("last_updated", now)
-        out.champion_stats.upsert(spark, champ, CHAMPION_STATS_COLUMNS, clock=["last_updated"])
+        out.champion_stats.upsert(spark, champ, clock=["last_updated"])
         pos = stats.position_stats(features).withColumn("last_updated", now)
-        out.position_stats.upsert(spark, pos, POSITION_STATS_COLUMNS, clock=["last_updated"])
+        out.position_stats.upsert(spark, pos, clock=["last_updated"])
     finally:
         features.unpersist()
 
@@ -152,18 +145,15 @@ def backfill(
     try:
         features = quality.with_features(clean_rows)
         now = created_at if created_at is not None else F.current_timestamp()
-        _upsert_latest(spark, out.player_performance, player_rows(clean_rows, day), schemas.PLAYER_PERFORMANCE_COLUMNS)
+        _upsert_latest(spark, out.player_performance, player_rows(clean_rows, day))
         out.match_summary.upsert(
-            spark, latest_match_summaries(clean_rows, now), MATCH_SUMMARY_COLUMNS, clock=["created_at"], unique=True
-        )
-        _upsert_latest(
-            spark, out.match_participants, features.select(*day, *schemas.MATCH_PARTICIPANTS_COLUMNS),
-            schemas.MATCH_PARTICIPANTS_COLUMNS,
+            spark, latest_match_summaries(clean_rows, now), clock=["created_at"], unique=True
         )
+        _upsert_latest(spark, out.match_participants, features)
         champ = stats.champion_stats(features, day).withColumn("last_updated", now)
-        _upsert_latest(spark, out.champion_stats, champ, CHAMPION_STATS_COLUMNS, ["last_updated"])
+        _upsert_latest(spark, out.champion_stats, champ, ["last_updated"])
         pos = stats.position_stats(features, day).withColumn("last_updated", now)
-        _upsert_latest(spark, out.position_stats, pos, POSITION_STATS_COLUMNS, ["last_updated"])
+        _upsert_latest(spark, out.position_stats, pos, ["last_updated"])
     finally:
         clean_rows.unpersist()
 
@@ -179,9 +169,7 @@ def latest_match_summaries(clean_rows: DataFrame, created_at: Column | None = No
     return latest.drop("ingest_date")
 
 
-def _upsert_latest(
-    spark: SparkSession, table: keyed.KeyedTable, rows: DataFrame, columns: list[str], clock: list[str] | None = None
-) -> None:
+def _upsert_latest(spark: SparkSession, table: keyed.KeyedTable, rows: DataFrame, clock: tuple[str, ...] | list[str] = ()) -> None:
     """Upsert the latest ingest date's row of each key."""
-    latest = keyed.one_per_key(rows.select("ingest_date", *columns), table.key, prefer=["ingest_date"])
-    table.upsert(spark, latest.drop("ingest_date"), columns, clock=clock or [], unique=True)
+    latest = keyed.one_per_key(rows.select("ingest_date", *table.schema.names), table.key, prefer=["ingest_date"])
+    table.upsert(spark, latest, clock=clock, unique=True)

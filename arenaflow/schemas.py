@@ -252,14 +252,39 @@ DOCUMENT_FIELDS = [
 ]
 DOCUMENT_COLUMNS = [name for name, _ in DOCUMENT_FIELDS]
 
+
+
+def _table(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in types.items()])
+
+
+_TEXT, _FLAG, _INT, _LONG = T.StringType(), T.BooleanType(), T.IntegerType(), T.LongType()
+_DOUBLE, _DATE, _TIME = T.DoubleType(), T.DateType(), T.TimestampType()
+
 #: Feature row of the match_participants table, key (match_date, match_id, participant_id).
-MATCH_PARTICIPANTS_COLUMNS = [
-    "match_date", "match_id", "participant_id", "match_timestamp", "match_duration",
-    "summoner_name", "champion_name", "position", "team_id", "win", "kills", "deaths",
-    "assists", "kda", "kda_calculated", "gold_earned", "gold_per_minute", "total_damage",
-    "damage_per_minute", "cs", "cs_per_minute", "vision_score", "kill_participation",
-    "match_hour", "match_day_of_week", "is_weekend", "kafka_offset", "kafka_partition",
-]
+MATCH_PARTICIPANTS = _table(
+    match_date=_DATE, match_id=_TEXT, participant_id=_TEXT, match_timestamp=_LONG, match_duration=_INT,
+    summoner_name=_TEXT, champion_name=_TEXT, position=_TEXT, team_id=_INT, win=_FLAG, kills=_INT, deaths=_INT,
+    assists=_INT, kda=_DOUBLE, kda_calculated=_DOUBLE, gold_earned=_INT, gold_per_minute=_DOUBLE, total_damage=_LONG,
+    damage_per_minute=_DOUBLE, cs=_INT, cs_per_minute=_DOUBLE, vision_score=_INT, kill_participation=_DOUBLE,
+    match_hour=_INT, match_day_of_week=_INT, is_weekend=_FLAG, kafka_offset=_LONG, kafka_partition=_INT,
+)
+MATCH_PARTICIPANTS_COLUMNS = MATCH_PARTICIPANTS.names
 MATCH_PARTICIPANTS_KEY = ["match_date", "match_id", "participant_id"]
 
+#: Team totals of a match.
+MATCH_SUMMARY = _table(
+    match_id=_TEXT, match_timestamp=_LONG, match_duration=_INT, match_date=_DATE, blue_team_win=_FLAG,
+    blue_kills=_LONG, blue_deaths=_LONG, blue_assists=_LONG, blue_gold=_LONG, blue_damage=_LONG,
+    red_kills=_LONG, red_deaths=_LONG, red_assists=_LONG, red_gold=_LONG, red_damage=_LONG,
+    total_players=_LONG, created_at=_TIME,
+)
 MATCH_SUMMARY_KEY = ["match_id", "match_timestamp", "match_duration", "match_date"]
+
+CHAMPION_STATS = _table(
+    champion_name=_TEXT, games_played=_LONG, win_rate=_DOUBLE, avg_kills=_DOUBLE, avg_deaths=_DOUBLE,
+    avg_assists=_DOUBLE, avg_kda=_DOUBLE, avg_gpm=_DOUBLE, avg_dpm=_DOUBLE, last_updated=_TIME,
+)
+POSITION_STATS = _table(
+    position=_TEXT, games_played=_LONG, win_rate=_DOUBLE, avg_kda=_DOUBLE, avg_gpm=_DOUBLE, last_updated=_TIME
+)

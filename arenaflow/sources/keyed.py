@@ -1,14 +1,13 @@
-"""Keyed serving tables on Parquet with upsert semantics.
-
-A keyed table holds one row per key.  Rows are spread over buckets by a hash
-of one key column, so a key always lives in the same bucket.  The table is
-written in generations: ``<path>/gen=<g>/key_bucket=<b>/``.  An upsert writes
-the full new content of every bucket that holds a changed key as a new
-generation and deletes nothing; a read takes, for each bucket, its newest
-generation.  Which folders to read is decided from a directory listing, so no
-data is scanned to find them.  When the serving store itself has upsert
-semantics (a wide-column store through its Spark connector), the same merged
-rows are simply appended to it.
+"""Keyed serving tables: Parquet with one row per key, kept in a folder for each day.
+
+An upsert merges new rows by key with the stored rows of the days they belong to,
+and replaces those days by dynamic partition overwrite; all other days stay
+as they are.  A key keeps the day under which it was first stored, so a
+corrected date never leaves an old row behind in another folder.
+
+The merged days are first written beside the table.  If a run stops while it
+replaces days, the next upsert begins by replacing them again, so no stored row is lost.
+A table has one writer at a time.
 
 Merging takes one row per key from the new rows by an explicit total order
 (the greatest row), so merging the same rows again always picks the same
@@ -23,13 +22,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenaflow.sources import sinks
 
-BUCKET = "key_bucket"
-GEN = "gen"
-#: Folder of an empty file that keeps the columns of a table without rows.
-COLUMNS = "columns"
+#: The folder column: the day under which a key was first stored.
+STORED_DAY = "stored_day"
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
@@ -49,100 +47,93 @@ def one_per_key(rows: DataFrame, key: Sequence[str], prefer: Sequence[str] = ())
 
 @dataclass
 class KeyedTable:
-    """A Parquet table with one row per ``key``, bucketed on ``bucket_on``."""
+    """A Parquet table with one row per ``key``, in folders by the ``day`` column (one folder without it)."""
 
     path: str
     key: Sequence[str]
-    bucket_on: str
-    buckets: int = 16
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_on)), F.lit(self.buckets)).cast("int")
-
-    def _current(self, spark: SparkSession) -> dict[int, int]:
-        """Newest committed generation of each bucket, from the folder names.
-
-        A generation counts only once its write job has committed (Spark's
-        ``_SUCCESS`` marker), so a write that died half way is never read.
-        """
-        newest: dict[int, int] = {}
-        for gen_dir in sinks.list_dirs(spark, self.path):
-            if not gen_dir.startswith(f"{GEN}=") or not sinks.path_exists(spark, f"{self.path}/{gen_dir}/_SUCCESS"):
-                continue
-            gen = int(gen_dir.split("=", 1)[1])
-            for bucket_dir in sinks.list_dirs(spark, f"{self.path}/{gen_dir}"):
-                if bucket_dir.startswith(f"{BUCKET}="):
-                    bucket = int(bucket_dir.split("=", 1)[1])
-                    newest[bucket] = max(gen, newest.get(bucket, gen))
-        return newest
+    schema: T.StructType
+    day: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(self._current(spark))
+        return sinks.path_exists(spark, self.path)
 
-    def _read_with_bucket(self, spark: SparkSession) -> DataFrame:
-        folders = [f"{self.path}/{GEN}={g}/{BUCKET}={b}" for b, g in sorted(self._current(spark).items())]
-        df = spark.read.option("basePath", self.path).parquet(*folders)
-        return df.drop(GEN)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table: every bucket at its newest generation; without rows, its columns alone."""
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(STORED_DAY, T.StringType())])
         if not self.exists(spark):
-            return spark.read.parquet(f"{self.path}/{COLUMNS}")
-        return self._read_with_bucket(spark).drop(BUCKET)
-
-    def compact_into(self, spark: SparkSession, path: str) -> KeyedTable:
-        """Write the current table as a single generation under a new ``path`` and return it.
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
-        Old generations accumulate in the original folder; compacting into a
-        fresh folder lets readers switch over while nothing is deleted here.
-        """
-        target = KeyedTable(path, self.key, self.bucket_on, self.buckets)
-        rows = self._read_with_bucket(spark)
-        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{GEN}={time.time_ns()}")
-        return target
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows; none when nothing was stored yet."""
+        return self._stored(spark).drop(STORED_DAY)
 
     def upsert(
-        self,
-        spark: SparkSession,
-        rows: DataFrame,
-        columns: Sequence[str],
-        prefer: Sequence[str] = (),
-        clock: Sequence[str] = (),
-        unique: bool = False,
+        self, spark: SparkSession, rows: DataFrame, prefer: Sequence[str] = (), clock: Sequence[str] = (), unique: bool = False
     ) -> None:
         """Merge ``rows`` by key: their keys take the new row, all other rows stay.
 
         A new row equal to the stored one in every column but the ``clock``
-        columns (write times) is skipped, so merging the same rows again
-        leaves the table untouched.  ``unique`` says ``rows`` already hold
-        one row per key, which saves a shuffle.  Buckets holding changed keys
-        are written as a new generation; nothing is deleted.
+        columns (write times) changes nothing, and a day without changes isn't
+        written.  ``unique`` says ``rows`` already hold one row per key, which saves a shuffle.
         """
-        picked = rows.select(*columns) if unique else one_per_key(rows.select(*columns), self.key, prefer)
-        new = picked.withColumn(BUCKET, self._bucket())
-        generation = time.time_ns()
-        target = f"{self.path}/{GEN}={generation}"
+        self._finish_last_merge(spark)
+        columns = self.schema.names
+        new = rows.select(*columns) if unique else one_per_key(rows.select(*columns), self.key, prefer)
+        day = F.coalesce(F.col(self.day).cast("string"), F.lit("none")) if self.day else F.lit("all")
+        new = new.select(F.struct(*columns).alias("new"), day.alias("_day"))
         if not self.exists(spark):
-            new.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(target)
-            if not self.exists(spark):
-                new.drop(BUCKET).limit(0).write.mode("ignore").parquet(f"{self.path}/{COLUMNS}")
+            self._replace_days(new.select("new.*", F.col("_day").alias(STORED_DAY)))
             return
-        old = self._read_with_bucket(spark)
+
+        merge = f"{self.path}-merges/{time.time_ns()}"
+        stored = self._stored(spark)
+        # The day of each known key: a scan of the key columns alone.
+        homes = stored.select(*[F.col(k).alias(f"_{k}") for k in self.key], F.col(STORED_DAY).alias("_home"))
+        same_key = self._same_key(lambda k: F.col(f"new.{k}"), lambda k: F.col(f"_{k}"))
+        new.join(homes, same_key, "left").select("new", F.coalesce("_home", "_day").alias("_day")).write.parquet(f"{merge}/new")
+        new = spark.read.schema(T.StructType().add("new", self.schema).add("_day", "string")).parquet(f"{merge}/new")
+        days = self._days(new, "_day")
+
+        old = stored.where(F.col(STORED_DAY).isin(days)).select(F.struct(*columns).alias("old"), STORED_DAY)
+        same_key = self._same_key(lambda k: F.col(f"new.{k}"), lambda k: F.col(f"old.{k}"))
         content = [c for c in columns if c not in clock]
+        side = lambda name: F.struct(*[F.col(f"{name}.{c}") for c in content])
+        changed = F.col("new").isNotNull() & (F.col("old").isNull() | ~side("new").eqNullSafe(side("old")))
+        merged = old.join(new, same_key & (F.col(STORED_DAY) == F.col("_day")), "full_outer").select(
+            F.when(changed, F.col("new")).otherwise(F.col("old")).alias("row"),
+            F.coalesce(STORED_DAY, "_day").alias(STORED_DAY),
+            changed.alias("changed"),
+        )
+        merged.write.parquet(f"{merge}/rows")
+        self._apply(spark, merge)
+        sinks.remove(spark, merge)
+
+    def _same_key(self, left, right) -> Column:
         same = F.lit(True)
-        for c in content:
-            same = same & new[c].eqNullSafe(old[c])
-        changed = new.join(old, same & (new[BUCKET] == old[BUCKET]), "left_anti").persist()
-        try:
-            if changed.isEmpty():
-                return
-            changed_keys = changed.select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
-            same_key = F.lit(True)
-            for k in self.key:
-                same_key = same_key & old[k].eqNullSafe(changed_keys[f"_k_{k}"])
-            touched = changed.select(BUCKET).distinct()
-            kept = old.join(touched, BUCKET, "left_semi").join(changed_keys, same_key, "left_anti")
-            merged = kept.select(*columns, BUCKET).unionByName(changed.select(*columns, BUCKET))
-            merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(target)
-        finally:
-            changed.unpersist()
+        for k in self.key:
+            same = same & left(k).eqNullSafe(right(k))
+        return same
+
+    @staticmethod
+    def _days(rows: DataFrame, column: str) -> list[str]:
+        """The distinct days of ``rows``: one short text for each."""
+        return [r[0] for r in rows.select(column).distinct().collect()]
+
+    def _replace_days(self, rows: DataFrame) -> None:
+        sinks.write_partitions(rows.hint("rebalance", STORED_DAY), self.path, [STORED_DAY])
+
+    def _apply(self, spark: SparkSession, merge: str) -> None:
+        """Replace the days that a merge changed by its rows."""
+        schema = T.StructType().add("row", self.schema).add(STORED_DAY, "string").add("changed", "boolean")
+        merged = spark.read.schema(schema).parquet(f"{merge}/rows")
+        days = self._days(merged.where("changed"), STORED_DAY)
+        if days:
+            self._replace_days(merged.where(F.col(STORED_DAY).isin(days)).select("row.*", STORED_DAY))
+        sinks.touch(spark, f"{merge}/applied")
+
+    def _finish_last_merge(self, spark: SparkSession) -> None:
+        """Apply a merge that was written whole but whose run stopped before all its days were replaced."""
+        for name in sorted(sinks.list_dirs(spark, f"{self.path}-merges"))[-1:]:
+            merge = f"{self.path}-merges/{name}"
+            if sinks.path_exists(spark, f"{merge}/rows/_SUCCESS") and not sinks.path_exists(spark, f"{merge}/applied"):
+                self._apply(spark, merge)

@@ -34,26 +34,41 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/arenaflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder of files."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isFile())
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isFile())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file as a marker."""
+    fs, hadoop_path = _located(spark, path)
+    fs.create(hadoop_path).close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a working folder; only for folders that the same run has made."""
+    fs, hadoop_path = _located(spark, path)
+    fs.delete(hadoop_path, True)
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (a listing, no data read); empty when absent."""
     if not path_exists(spark, path):
         return []
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return [st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
 
 

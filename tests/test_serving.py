@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenaflow import schemas
 from arenaflow.plans import etl
@@ -22,7 +26,7 @@ def files_of(path):
 
 def test_day_jobs_rerun_leaves_tables_unchanged(spark, small_dir, workdir):
     lake = tables.read_table(spark, small_dir, "lake_rows")
-    out = etl.ServingTables(f"{workdir}/serving", buckets=4)
+    out = etl.ServingTables(f"{workdir}/serving")
     day = "2024-03-10"
     etl.match_etl(spark, lake, day, out)
     etl.stats_etl(spark, lake, day, out)
@@ -38,11 +42,11 @@ def test_day_jobs_rerun_leaves_tables_unchanged(spark, small_dir, workdir):
 def test_backfill_equals_day_by_day_and_reruns_cleanly(spark, small_dir, workdir):
     lake = tables.read_table(spark, small_dir, "lake_rows")
     days = ["2024-03-08", "2024-03-09", "2024-03-10"]
-    by_day = etl.ServingTables(f"{workdir}/by_day", buckets=4)
+    by_day = etl.ServingTables(f"{workdir}/by_day")
     for d in days:
         etl.match_etl(spark, lake, d, by_day)
         etl.stats_etl(spark, lake, d, by_day)
-    at_once = etl.ServingTables(f"{workdir}/at_once", buckets=4)
+    at_once = etl.ServingTables(f"{workdir}/at_once")
     etl.backfill(spark, lake, days[0], days[-1], at_once)
     drop_clock = lambda rows: sorted(rows, key=repr)
     for name in ("player_performance", "match_participants"):
@@ -57,20 +61,55 @@ def test_backfill_equals_day_by_day_and_reruns_cleanly(spark, small_dir, workdir
     assert [snapshot(spark, getattr(at_once, n)) for n in ("player_performance", "match_summary")] == before
 
 
-def test_upsert_replaces_only_given_keys(spark, workdir):
-    table = keyed.KeyedTable(f"{workdir}/t", ["k"], "k", buckets=4)
-    cols = ["k", "v"]
-    table.upsert(spark, spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int"), cols)
-    table.upsert(spark, spark.createDataFrame([("b", 20), ("b", 21), ("d", 4)], "k string, v int"), cols)
-    assert sorted(map(tuple, table.read(spark).select(*cols).collect())) == [("a", 1), ("b", 21), ("c", 3), ("d", 4)]
+NUMBERS = T.StructType().add("k", "string").add("day", "date").add("v", "integer")
 
 
-def test_null_key_upsert_keeps_one_row(spark, workdir):
-    table = keyed.KeyedTable(f"{workdir}/p", ["position"], "position", buckets=1)
-    cols = ["position", "n"]
-    table.upsert(spark, spark.createDataFrame([(None, 1), ("", 2)], "position string, n int"), cols)
-    table.upsert(spark, spark.createDataFrame([(None, 5)], "position string, n int"), cols)
-    assert sorted(map(tuple, table.read(spark).select(*cols).collect()), key=repr) == sorted([(None, 5), ("", 2)], key=repr)
+def dated(workdir):
+    """An empty keyed table with a folder for each day."""
+    return keyed.KeyedTable(f"{workdir}/t", ["k"], NUMBERS, "day")
+
+
+def numbers(spark, *rows):
+    return spark.createDataFrame([(k, day and dt.date(2024, 3, day), v) for k, day, v in rows], NUMBERS)
+
+
+def stored(spark, table):
+    return sorted(((r["k"], r["day"] and r["day"].day, r["v"]) for r in table.read(spark).collect()), key=repr)
+
+
+def test_upsert_replaces_only_given_keys_and_writes_only_their_days(spark, workdir):
+    table = dated(workdir)
+    table.upsert(spark, numbers(spark, ("a", 1, 1), ("b", 1, 2), ("c", 2, 3), (None, None, 4)))
+    other_day = files_of(f"{table.path}/stored_day=2024-03-02")
+    table.upsert(spark, numbers(spark, ("b", 1, 20), ("b", 1, 21), ("d", 3, 4), (None, None, 5)))
+    assert stored(spark, table) == sorted([("a", 1, 1), ("b", 1, 21), ("c", 2, 3), ("d", 3, 4), (None, None, 5)], key=repr)
+    assert files_of(f"{table.path}/stored_day=2024-03-02") == other_day
+
+
+def test_a_key_with_another_date_replaces_its_old_row(spark, workdir):
+    table = dated(workdir)
+    table.upsert(spark, numbers(spark, ("a", 1, 1), ("b", 2, 2)))
+    table.upsert(spark, numbers(spark, ("a", 2, 10), ("b", None, 20)))
+    assert stored(spark, table) == [("a", 2, 10), ("b", None, 20)]
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_merge_that_stopped_while_replacing_days_is_finished(spark, workdir, monkeypatch, lost):
+    table = dated(workdir)
+    table.upsert(spark, numbers(spark, ("a", 1, 1), ("b", 2, 2), ("c", 3, 3)))
+
+    def stop(self, rows):
+        # As when a run dies after it removed some of the days it replaces.
+        for day in range(1, 1 + lost):
+            shutil.rmtree(f"{table.path}/stored_day=2024-03-0{day}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed.KeyedTable, "_replace_days", stop)
+        with pytest.raises(RuntimeError):
+            table.upsert(spark, numbers(spark, ("a", 1, 10), ("b", 2, 20)))
+    table.upsert(spark, numbers(spark, ("d", 4, 4)))
+    assert stored(spark, table) == [("a", 1, 10), ("b", 2, 20), ("c", 3, 3), ("d", 4, 4)]
 
 
 def test_player_rows_use_text_dates(spark, small_dir):
@@ -90,30 +129,9 @@ def test_recent_matches_read_the_backfilled_summaries(spark, small_dir):
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
 
 
-def test_compaction_keeps_the_table(spark, workdir):
-    table = keyed.KeyedTable(f"{workdir}/t", ["k"], "k", buckets=4)
-    cols = ["k", "v"]
-    table.upsert(spark, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), cols)
-    table.upsert(spark, spark.createDataFrame([("b", 3)], "k string, v int"), cols)
-    compacted = table.compact_into(spark, f"{workdir}/compacted")
-    assert sorted(map(tuple, compacted.read(spark).select(*cols).collect())) == [("a", 1), ("b", 3)]
-
-
-def test_uncommitted_generation_is_ignored(spark, workdir):
-    table = keyed.KeyedTable(f"{workdir}/t", ["k"], "k", buckets=2)
-    cols = ["k", "v"]
-    table.upsert(spark, spark.createDataFrame([("a", 1)], "k string, v int"), cols)
-    # A generation whose write never committed: files present, no success marker.
-    spark.createDataFrame([("a", 99, 0), ("a", 99, 1)], "k string, v int, key_bucket int").write.partitionBy(
-        "key_bucket"
-    ).parquet(f"{workdir}/t/gen=99999999999999999999")
-    os.remove(f"{workdir}/t/gen=99999999999999999999/_SUCCESS")
-    assert [tuple(r) for r in table.read(spark).select(*cols).collect()] == [("a", 1)]
-
-
 def test_a_day_without_rows_gives_an_empty_table(spark, small_dir, workdir):
     lake = tables.read_table(spark, small_dir, "lake_rows")
-    out = etl.ServingTables(f"{workdir}/serving", buckets=2)
+    out = etl.ServingTables(f"{workdir}/serving")
     for _ in range(2):
         etl.match_etl(spark, lake, "1999-01-01", out)
     assert out.player_performance.read(spark).columns == schemas.PLAYER_PERFORMANCE_COLUMNS
