@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import schemas
-from arenaflow.operators import dashboard, flatten, objectives, operations, players, quality, reconcile, stats
-from arenaflow.plans import crawler, etl, models
-from arenaflow.sources import sinks, tables
-from arenaflow.streaming import ingest, live
+from arenaflow.operators import dashboard, flatten, landing, objectives, operations, players, quality, reconcile, stats
+from arenaflow.plans import crawler, etl, models, strength
+from arenaflow.sources import compaction, sinks, tables
+from arenaflow.streaming import alerts, ingest, live, refresh
 
 #: Default search window and word of the document search.
 SEARCH_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -233,6 +233,11 @@ def bounded_ingest(spark: SparkSession, d: str) -> DataFrame:
     return _read_output(spark, f"{run}/ranges", RANGES).select(*[c.split()[0] for c in RANGES.split(", ")])
 
 
+def landing_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Runs of topic offsets that are missing in the lake, and whether the topic still holds them."""
+    return landing.landing_audit(_messages(spark, d), _lake(spark, d))
+
+
 def _land(spark: SparkSession, d: str, job: str, starting="earliest") -> str:
     run = _run(spark, job)
     query = ingest.land_topic(
@@ -260,6 +265,25 @@ def stream_restart(spark: SparkSession, d: str) -> DataFrame:
     return ingest.read_landed(spark, f"{_land(spark, d, 'stream_restart', start)}/lake")
 
 
+def serving_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Copy the stored player table, merge what the consumer group has not read yet, return the table."""
+    run = _run(spark, "serving_refresh")
+    out = etl.ServingTables(f"{run}/serving")
+    out.player_performance.upsert(spark, _stored(spark, d), unique=True)
+    start = ingest.resume_offsets(tables.read_table(spark, d, "offset_commits"), ingest.DEFAULT_GROUP)
+    query = refresh.refresh_serving(spark, tables.table_path(d, "match_messages"), run, out, starting_offsets=start)
+    ingest.run_until_caught_up(query)
+    return out.player_performance.read(spark)
+
+
+def stream_anomaly_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Live performances more than three deviations from what the lake shows for their position."""
+    run = _run(spark, "stream_anomaly_alerts")
+    query = alerts.stream_alerts(spark, tables.table_path(d, "match_messages"), _lake(spark, d), f"{run}/alerts", run)
+    ingest.run_until_caught_up(query)
+    return _read_output(spark, f"{run}/alerts", alerts.ALERT)
+
+
 def stream_dedup(spark: SparkSession, d: str) -> DataFrame:
     """Each match of the topic once, streamed with the seen ids kept in the checkpoint."""
     run = _run(spark, "stream_dedup")
@@ -356,6 +380,14 @@ def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
     return table.read(spark)
 
 
+def lake_compaction(spark: SparkSession, d: str) -> DataFrame:
+    """Rewrite the lake as few files for each ingest date, without repeated rows, and return it."""
+    run = _run(spark, "lake_compaction")
+    table = f"lake_{run[-12:]}"
+    compaction.register_lake(spark, table, f"{run}/lake")
+    return compaction.compact_days(spark, _lake(spark, d), table, f"{run}/compacted")
+
+
 def serving_reconcile(spark: SparkSession, d: str) -> DataFrame:
     """Keys of the lake's matches missing from, extra in or different in the stored table."""
     return reconcile.serving_reconcile(_stored(spark, d), quality.clean(_lake(spark, d)))
@@ -443,6 +475,11 @@ def champion_synergy(spark: SparkSession, d: str) -> DataFrame:
     return players.champion_synergy(_distinct_clean(spark, d))
 
 
+def champion_strength(spark: SparkSession, d: str) -> DataFrame:
+    """Games of each champion and how likely it makes an otherwise even team to win."""
+    return strength.champion_strength(_lake(spark, d))
+
+
 def gold_lead_outcome(spark: SparkSession, d: str) -> DataFrame:
     """Blue win rate by blue's share of the match's gold, in ten-point buckets."""
     return players.gold_lead_outcome(_distinct_clean(spark, d))

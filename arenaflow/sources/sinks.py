@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path pattern."""
+    fs, hadoop_pattern = _located(spark, pattern)
+    return len(fs.globStatus(hadoop_pattern) or []) > 0
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder of files."""
     fs, hadoop_path = _located(spark, path)
