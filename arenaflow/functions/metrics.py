@@ -41,10 +41,19 @@ def event_time(epoch: Column | str) -> Column:
     return F.timestamp_millis(F.when(ms.between(FIRST_DAY * MS_PER_DAY, (LAST_DAY + 1) * MS_PER_DAY - 1), ms))
 
 
+def _calendar_day(day: Column) -> Column:
+    """A count of days since 1970-01-01; null outside the years 1 to 9999."""
+    return F.when(day.between(FIRST_DAY, LAST_DAY), day).try_cast("int")
+
+
 def utc_unix_date(epoch: Column | str) -> Column:
     """Days since 1970-01-01 in UTC of an epoch with unit detection; null outside the years 1 to 9999."""
-    day = F.floor(epoch_millis(epoch) / F.lit(MS_PER_DAY))
-    return F.when(day.between(FIRST_DAY, LAST_DAY), day).try_cast("int")
+    return _calendar_day(F.floor(epoch_millis(epoch) / F.lit(MS_PER_DAY)))
+
+
+def utc_date_of_seconds(seconds: Column | str) -> Column:
+    """UTC calendar date of an epoch in seconds; null outside the years 1 to 9999."""
+    return F.date_from_unix_date(_calendar_day(F.floor(_c(seconds) / F.lit(86_400))))
 
 
 def utc_date(epoch: Column | str) -> Column:
@@ -159,14 +168,14 @@ def exact_mean_2dp(value: Column | str) -> Column:
     partitioning, so rounding the mean to 2 places is stable.
     """
     v = _c(value)
-    hundredths = F.sum(F.round(v * F.lit(100.0)).cast("long"))
+    hundredths = F.sum(F.round(v * F.lit(100.0)).cast("decimal(28,0)"))
     return F.try_divide(hundredths.cast("double"), F.count(v) * F.lit(100.0))
 
 
 def exact_mean_int(value: Column | str) -> Column:
-    """Mean of integers as one exact long sum divided once."""
+    """Mean of integers as one exact sum divided once; the sum may exceed 64 bits."""
     v = _c(value)
-    return F.try_divide(F.sum(v.cast("long")).cast("double"), F.count(v).cast("double"))
+    return F.try_divide(F.sum(v.cast("decimal(20,0)")).cast("double"), F.count(v).cast("double"))
 
 
 def rounded_mean(value: Column | str, places: int = 2, precision: int = 6) -> Column:

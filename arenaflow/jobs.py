@@ -18,12 +18,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenaflow import schemas
 from arenaflow.operators import dashboard, flatten, landing, objectives, operations, players, quality, reconcile, stats
 from arenaflow.plans import crawler, etl, models, strength
-from arenaflow.sources import compaction, sinks, tables
-from arenaflow.streaming import alerts, ingest, live, refresh
+from arenaflow.sources import compaction, sinks, stores, tables
+from arenaflow.streaming import alerts, backlog, index, ingest, late, live, refresh
 
 #: Default search window and word of the document search.
 SEARCH_START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -32,6 +33,7 @@ SEARCH_WORD = "vexmora"
 #: Default attribute lookup: the most played champion.
 LOOKUP_ATTRIBUTE, LOOKUP_VALUE = "champion_name", "Vexmora"
 BOUNDED_BATCH = 50
+BATCH_BYTES = 16_000_000
 SPLIT_SEED = 42
 
 
@@ -76,14 +78,15 @@ def _run(spark: SparkSession, job: str) -> str:
     return sinks.new_run_dir(spark, job)
 
 
-def _read_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A job's output table; empty with ``schema`` when the job wrote nothing."""
+def _read_output(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A job's output table in the columns of ``schema``; empty when the job wrote nothing."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not sinks.path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*[f"`{name}`" for name in schema.names])
 
 
-RANGES = "batch_id bigint, partition int, first_offset bigint, last_offset bigint, messages bigint"
+RANGES = "batch_id bigint, partition int, first_offset bigint, last_offset bigint, messages bigint, value_bytes bigint"
 MANIFEST = "batch_id bigint, processed_at timestamp, output_path string, message_count bigint, consumer_group string"
 DELIVERIES = "match_id string, partition int, offset bigint, participants int"
 SCORED = (
@@ -226,11 +229,41 @@ def consumer_lag(spark: SparkSession, d: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _batches(spark: SparkSession, d: str, job: str, cut) -> DataFrame:
+    """Read the topic in the batches that ``cut`` gives; per batch and partition, what was read."""
+    run = _run(spark, job)
+    ingest.run_until_caught_up(
+        backlog.read_in_batches(spark, tables.table_path(d, "match_messages"), f"{run}/ranges", run, cut)
+    )
+    return _read_output(spark, f"{run}/ranges", RANGES)
+
+
 def bounded_ingest(spark: SparkSession, d: str) -> DataFrame:
     """Read the topic in micro-batches of at most 50 messages; per batch and partition, the range read."""
-    run = _run(spark, "bounded_ingest")
-    ingest.bounded_ingest(spark, tables.table_path(d, "match_messages"), f"{run}/ranges", run, BOUNDED_BATCH)
-    return _read_output(spark, f"{run}/ranges", RANGES).select(*[c.split()[0] for c in RANGES.split(", ")])
+    return _batches(spark, d, "bounded_ingest", lambda m: backlog.cut_by_count(m, BOUNDED_BATCH)).drop("value_bytes")
+
+
+def stream_rate_limit(spark: SparkSession, d: str) -> DataFrame:
+    """Read the topic in micro-batches of at most 16 MB; per batch and partition, the range and bytes read."""
+    return _batches(spark, d, "stream_rate_limit", lambda m: backlog.cut_by_volume(m, BATCH_BYTES))
+
+
+def late_data_watermark(spark: SparkSession, d: str) -> DataFrame:
+    """Games and wins by five-minute window and champion, without rows more than ten minutes overdue."""
+    run = _run(spark, "late_data_watermark")
+    topic = flatten.topic_messages(_messages(spark, d))
+    partitions = [r["partition"] for r in topic.select("partition").distinct().collect()]
+    query = late.close_windows(spark, tables.table_path(d, "match_messages"), f"{run}/closed", run, partitions)
+    ingest.run_until_caught_up(query)
+    return _read_output(spark, f"{run}/closed", late.WINDOWS).union(late.open_windows(spark, run))
+
+
+def document_sink(spark: SparkSession, d: str) -> DataFrame:
+    """Write live documents to a strictly typed index; per message, documents written and rejected."""
+    run = _run(spark, "document_sink")
+    query = index.index_documents(spark, tables.table_path(d, "match_messages"), f"{run}/index", f"{run}/report", run)
+    ingest.run_until_caught_up(query)
+    return _read_output(spark, f"{run}/report", index.REPORT)
 
 
 def landing_audit(spark: SparkSession, d: str) -> DataFrame:
@@ -256,7 +289,7 @@ def lake_landing(spark: SparkSession, d: str) -> DataFrame:
 def batch_manifest(spark: SparkSession, d: str) -> DataFrame:
     """The manifest rows written while landing the topic."""
     run = _land(spark, d, "batch_manifest")
-    return _read_output(spark, f"{run}/manifest", MANIFEST).select(*[c.split()[0] for c in MANIFEST.split(", ")])
+    return _read_output(spark, f"{run}/manifest", MANIFEST)
 
 
 def stream_restart(spark: SparkSession, d: str) -> DataFrame:
@@ -388,6 +421,25 @@ def lake_compaction(spark: SparkSession, d: str) -> DataFrame:
     return compaction.compact_days(spark, _lake(spark, d), table, f"{run}/compacted")
 
 
+def store_export(spark: SparkSession, d: str, targets: dict[str, stores.Store] | None = None) -> DataFrame:
+    """Write tables, live documents and crawler records to ``targets`` by product name, by default to files."""
+    run = _run(spark, "store_export")
+    clean_rows = quality.clean(_lake(spark, d))
+    tables_ = etl.ServingTables(run)
+    players_table = tables_.player_performance
+    records = crawler.unpublished_records(
+        tables.read_table(spark, d, "api_responses"), tables.read_table(spark, d, "published_ids"), F.current_timestamp()
+    )
+    products = {
+        "player_performance": (etl.latest_rows(etl.player_rows(clean_rows, ("ingest_date",)), players_table), players_table.key),
+        "match_summary": (etl.latest_match_summaries(clean_rows), tables_.match_summary.key),
+        "live_documents": (_live(spark, d), ()),
+        "crawler_records": (sinks.publish_json(records, F.col("match_id")), ()),
+    }
+    files = {name: stores.Store(options={"path": f"{run}/{name}"}) for name in products}
+    return stores.export(spark, products, files | (targets or {}))
+
+
 def serving_reconcile(spark: SparkSession, d: str) -> DataFrame:
     """Keys of the lake's matches missing from, extra in or different in the stored table."""
     return reconcile.serving_reconcile(_stored(spark, d), quality.clean(_lake(spark, d)))

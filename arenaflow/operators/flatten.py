@@ -123,7 +123,11 @@ def live_rows(messages: DataFrame, keep: Sequence[str] = (), topic: str | None =
     Re-delivered messages give their rows again, as an index without
     document ids would hold them.
     """
-    rows = participants(parse_matches(topic_messages(messages, topic)), keep)
+    return documents(participants(parse_matches(topic_messages(messages, topic)), keep), keep)
+
+
+def documents(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Roster elements, as :func:`participants` gives them, as live documents."""
     p = F.col("p")
     base = rows.select(
         *[F.col(c) for c in keep],
@@ -321,9 +325,7 @@ def api_rows(matches: DataFrame, run_time: Column | None = None, match_col: str
         F.lit(0).cast("long").alias("kafka_offset"),
         F.lit(0).alias("kafka_partition"),
         M.utc_iso_text(now).alias("ingestion_timestamp"),
-        F.date_format(F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")), "yyyy-MM-dd").alias(
-            "match_date"
-        ),
+        F.date_format(M.utc_date_of_seconds(seconds), "yyyy-MM-dd").alias("match_date"),
     )
 
 

@@ -37,18 +37,18 @@ def arrival_lag_report(messages: DataFrame, topic: str = flatten.MAIN_TOPIC) ->
     """Per UTC day of play: messages, deliveries over 10 minutes late, worst and mean delay.
 
     Delay is broker time minus match end (creation + duration), in seconds.
-    Only messages that give live rows and carry both times count; every
-    delivery counts.
+    Only messages that give live rows and carry both times count, the first one within the
+    years 1 to 9999; every delivery counts.
     """
     parsed = flatten.parse_matches(flatten.topic_messages(messages, topic))
     info = F.col("match")["info"]
     usable = parsed.where(
         (F.coalesce(F.size(info["participants"]), F.lit(0)) > 0)
-        & info["gameCreation"].isNotNull()
+        & M.event_time(info["gameCreation"]).isNotNull()
         & info["gameDuration"].isNotNull()
     )
-    end_ms = M.epoch_millis(info["gameCreation"]) + info["gameDuration"].cast("long") * F.lit(1000)
-    delay_us = F.unix_micros(F.col("timestamp")) - end_ms * F.lit(1000)
+    end_us = F.unix_micros(M.event_time(info["gameCreation"])) + info["gameDuration"].cast("long") * F.lit(1_000_000)
+    delay_us = F.unix_micros(F.col("timestamp")) - end_us
     rows = usable.select(M.utc_date(info["gameCreation"]).alias("play_date"), delay_us.alias("delay_us"))
     # Delays are summed exactly in microseconds, so the mean does not depend on summation order.
     return rows.groupBy("play_date").agg(

@@ -102,7 +102,7 @@ def player_recent_form(rows: DataFrame, window: int = 10) -> DataFrame:
     return rolled.select(
         "summoner_name",
         "match_id",
-        F.timestamp_millis(F.col("_t")).alias("match_time"),
+        M.event_time("match_timestamp").alias("match_time"),
         "champion_name",
         "kills",
         "deaths",

@@ -130,3 +130,26 @@ def earlier_sums(
     for c in keys + order:
         cond = cond & F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
     return left.join(right, cond, "left").select("_l.*", *[F.col(f"_r.{n}").alias(n) for n in names])
+
+
+def over_earlier(
+    rows: DataFrame, values: dict[str, tuple[str, str]], by: str, order: str, stretch: int = 1 << 16
+) -> DataFrame:
+    """Add, for each name, the ``sum`` or ``max`` of a column over rows of the same ``by`` with a smaller ``order``.
+
+    ``order`` is a whole number.  Its range is cut into stretches, each worked on by itself, and only
+    the totals of stretches are added up along the whole range.  Null where there is no earlier value.
+    """
+    apply = {"sum": F.sum, "max": F.max}
+    join_up = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest}
+    cut = rows.withColumn("_stretch", F.call_function("div", order, F.lit(stretch)))
+    totals = cut.groupBy(by, "_stretch").agg(*[apply[how](c).alias(f"_{name}") for name, (how, c) in values.items()])
+    before = Window.partitionBy(by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(by, "_stretch").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    sums = totals.select(
+        F.col(by).alias("_by"), F.col("_stretch").alias("_at"), *[apply[how](f"_{n}").over(before).alias(f"_{n}") for n, (how, _) in values.items()]
+    )
+    own = F.col(by).eqNullSafe(F.col("_by")) & (F.col("_stretch") == F.col("_at"))
+    inside = cut.withColumns({name: apply[how](c).over(within) for name, (how, c) in values.items()})
+    joined = inside.join(sums, own).withColumns({n: join_up[how](F.col(n), F.col(f"_{n}")) for n, (how, _) in values.items()})
+    return joined.select(*rows.columns, *values)

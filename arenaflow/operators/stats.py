@@ -66,33 +66,6 @@ def all_time_champion_stats(lake: DataFrame) -> DataFrame:
     return champion_stats(rows)
 
 
-#: Team totals of ``match_summary`` for the newest ingest date, in DuckDB SQL over the raw
-#: lake table (everything but the run-time ``created_at`` column).
-MATCH_TEAM_TOTALS_SQL = """
-WITH clean AS (
-    SELECT * FROM lake_rows
-    WHERE ingest_date = (SELECT max(ingest_date) FROM lake_rows)
-      AND match_id IS NOT NULL AND summoner_name IS NOT NULL AND champion_name IS NOT NULL
-      AND coalesce(kills >= 0 AND deaths >= 0 AND assists >= 0 AND gold_earned > 0 AND match_duration > 0, false)
-)
-SELECT match_id, match_timestamp, match_duration, match_date,
-    coalesce(bool_or(team_id = 100 AND win), false) AS blue_team_win,
-    CAST(coalesce(sum(kills) FILTER (WHERE team_id = 100), 0) AS BIGINT) AS blue_kills,
-    CAST(coalesce(sum(deaths) FILTER (WHERE team_id = 100), 0) AS BIGINT) AS blue_deaths,
-    CAST(coalesce(sum(assists) FILTER (WHERE team_id = 100), 0) AS BIGINT) AS blue_assists,
-    CAST(coalesce(sum(gold_earned) FILTER (WHERE team_id = 100), 0) AS BIGINT) AS blue_gold,
-    CAST(coalesce(sum(total_damage) FILTER (WHERE team_id = 100), 0) AS BIGINT) AS blue_damage,
-    CAST(coalesce(sum(kills) FILTER (WHERE team_id = 200), 0) AS BIGINT) AS red_kills,
-    CAST(coalesce(sum(deaths) FILTER (WHERE team_id = 200), 0) AS BIGINT) AS red_deaths,
-    CAST(coalesce(sum(assists) FILTER (WHERE team_id = 200), 0) AS BIGINT) AS red_assists,
-    CAST(coalesce(sum(gold_earned) FILTER (WHERE team_id = 200), 0) AS BIGINT) AS red_gold,
-    CAST(coalesce(sum(total_damage) FILTER (WHERE team_id = 200), 0) AS BIGINT) AS red_damage,
-    count(*) AS total_players
-FROM clean
-GROUP BY match_id, match_timestamp, match_duration, match_date
-"""
-
-
 def match_summary(clean_rows: DataFrame, created_at: Column | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Per match: blue and red sums of kills, deaths, assists, gold and damage.
 
@@ -101,7 +74,9 @@ def match_summary(clean_rows: DataFrame, created_at: Column | None = None, by: t
     when some blue row won.
     """
     def side_sum(team: int, col: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("team_id") == team, F.col(col).cast("long"))), F.lit(0).cast("long"))
+        total = F.sum(F.when(F.col("team_id") == team, F.col(col).cast("decimal(20,0)")))
+        # Null where a sum no longer fits the column, instead of a failed job.
+        return F.when(total.isNull(), F.lit(0)).otherwise(total.try_cast("long"))
 
     stats = {"kills": "kills", "deaths": "deaths", "assists": "assists", "gold": "gold_earned", "damage": "total_damage"}
     aggs = [F.coalesce(F.max((F.col("team_id") == quality.BLUE) & F.col("win")), F.lit(False)).alias("blue_team_win")]

@@ -42,22 +42,28 @@ def unpublished_records(responses: DataFrame, published: DataFrame, run_time=Non
     return flatten.api_rows(fresh, run_time)
 
 
+def _ids(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Distinct values of one column of what was written at ``path``; none when nothing was."""
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], "match_id string")
+    return spark.read.schema(f"{column} string").parquet(path).select(F.col(column).alias("match_id")).distinct()
+
+
 def ingest_responses(
     spark: SparkSession, responses: DataFrame, published: DataFrame, topic_path: str, published_path: str
 ) -> DataFrame:
     """Publish each new record once as a JSON message and record the published match ids.
 
-    Ids that earlier runs recorded at ``published_path`` are skipped too.  The
-    records are materialised once, so the messages, the id table and the returned
-    rows agree.
+    Besides ``published``, the matches of all messages at ``topic_path`` count as
+    published.  A run that stops after it wrote its messages therefore publishes nothing
+    twice when it is started again, and the ids it couldn't record are recorded then.
     """
-    if sinks.path_exists(spark, published_path):
-        published = published.select("match_id").union(spark.read.parquet(published_path).select("match_id"))
-    records = unpublished_records(responses, published, F.current_timestamp())
+    sent = _ids(spark, topic_path, "key")
+    records = unpublished_records(responses, published.select("match_id").union(sent), F.current_timestamp())
     staged = sinks.new_run_dir(spark, "crawler-records")
     records.write.parquet(staged)
     written = spark.read.schema(records.schema).parquet(staged).select(*flatten.API_COLUMNS)
     sinks.publish_json(written, F.col("match_id")).write.mode("append").parquet(topic_path)
-    ids = written.groupBy("match_id").agg(F.current_timestamp().alias("published_at"))
-    ids.write.mode("append").parquet(published_path)
+    unrecorded = _ids(spark, topic_path, "key").join(_ids(spark, published_path, "match_id"), "match_id", "left_anti")
+    unrecorded.withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(published_path)
     return written

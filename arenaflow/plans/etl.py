@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,7 +170,10 @@ def latest_match_summaries(clean_rows: DataFrame, created_at: Column | None = No
     return latest.drop("ingest_date")
 
 
-def _upsert_latest(spark: SparkSession, table: keyed.KeyedTable, rows: DataFrame, clock: tuple[str, ...] | list[str] = ()) -> None:
-    """Upsert the latest ingest date's row of each key."""
-    latest = keyed.one_per_key(rows.select("ingest_date", *table.schema.names), table.key, prefer=["ingest_date"])
-    table.upsert(spark, latest, clock=clock, unique=True)
+def latest_rows(rows: DataFrame, table: keyed.KeyedTable) -> DataFrame:
+    """The latest ingest date's row of each key, in the table's columns."""
+    return keyed.one_per_key(rows.select("ingest_date", *table.schema.names), table.key, prefer=["ingest_date"]).drop("ingest_date")
+
+
+def _upsert_latest(spark: SparkSession, table: keyed.KeyedTable, rows: DataFrame, clock: Sequence[str] = ()) -> None:
+    table.upsert(spark, latest_rows(rows, table), clock=clock, unique=True)

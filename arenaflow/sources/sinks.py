@@ -70,6 +70,13 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def set_file_times(spark: SparkSession, folder: str, millis: int) -> None:
+    """Give every file in ``folder`` the same modification time."""
+    fs, hadoop_path = _located(spark, folder)
+    for status in fs.listStatus(hadoop_path):
+        fs.setTimes(status.getPath(), millis, -1)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (a listing, no data read); empty when absent."""
     if not path_exists(spark, path):
