@@ -416,9 +416,10 @@ def keyed_upsert(spark: SparkSession, d: str) -> DataFrame:
 def lake_compaction(spark: SparkSession, d: str) -> DataFrame:
     """Rewrite the lake as few files for each ingest date, without repeated rows, and return it."""
     run = _run(spark, "lake_compaction")
-    table = f"lake_{run[-12:]}"
-    compaction.register_lake(spark, table, f"{run}/lake")
-    return compaction.compact_days(spark, _lake(spark, d), table, f"{run}/compacted")
+    table, lake = f"lake_{run[-12:]}", _lake(spark, d)
+    compaction.create_table(spark, table, f"{run}/table")
+    compaction.compact_days(spark, lake, table, f"{run}/days")
+    return compaction.whole_lake(lake, table)
 
 
 def store_export(spark: SparkSession, d: str, targets: dict[str, stores.Store] | None = None) -> DataFrame:
