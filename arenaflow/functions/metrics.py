@@ -182,13 +182,13 @@ def rounded_mean(value: Column | str, places: int = 2, precision: int = 6) -> Co
     """Mean rounded half away from zero to ``places``, independent of summation order.
 
     Each value is fixed to ``precision`` decimals as an integer number of units,
-    the units are summed exactly as a long, and the mean is rounded with
-    integer arithmetic; averaging doubles would let the partitioning decide
+    the units are summed exactly beyond 64 bits, and the mean is rounded with
+    whole-number arithmetic; averaging doubles would let the partitioning decide
     which way an exact tie such as 2.305 goes.
     """
     v = _c(value)
     factor = 10**precision
-    units = F.sum(F.round(F.round(v, precision) * F.lit(float(factor))).cast("long"))
+    units = F.sum(F.round(F.round(v, precision) * F.lit(float(factor))).cast("decimal(28,0)"))
     n = F.count(v).cast("long")
     step = F.lit(10 ** (precision - places)).cast("long")
     num = F.abs(units) * 2 + n * step

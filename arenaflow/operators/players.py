@@ -21,7 +21,8 @@ from arenaflow.operators import quality, sequences
 
 def _ratio_kda(kills: Column, deaths: Column, assists: Column) -> Column:
     """(kills + assists) / deaths, or kills + assists when deaths is 0; unrounded."""
-    return F.when(deaths == 0, (kills + assists).cast("double")).otherwise(F.try_divide(kills + assists, deaths))
+    takedowns = kills.cast("long") + assists
+    return F.when(deaths == 0, takedowns.cast("double")).otherwise(F.try_divide(takedowns, deaths))
 
 
 def _win_rate_of_known(win: str = "win") -> Column:

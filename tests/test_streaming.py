@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
 import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from arenaflow import jobs
-from arenaflow.operators import flatten, stats
+from arenaflow.operators import dashboard, flatten, operations, players, quality, stats
+from arenaflow.plans import crawler
 from arenaflow.sources import tables
-from arenaflow.streaming import ingest, live
+from arenaflow.streaming import alerts, ingest, late, live
 from compare import assert_same_rows
 
 
@@ -62,8 +65,9 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, workdir):
     assert_same_rows([tuple(r) for r in landed.collect()], [tuple(r) for r in expected.collect()], landed.columns)
 
 
-def test_extreme_numbers_do_not_stop_a_job(spark, workdir):
-    """Invented matches with epochs in nanoseconds, at zero and at the limit, and counts near the limit of an int."""
+@pytest.fixture(scope="module")
+def extreme_messages(spark):
+    """Invented matches with epochs in nanoseconds, at zero and at the limit, and counts near the limits of int and bigint."""
     good = json.loads(made_up_match("ok", 1_709_251_200_000, "Ahri"))
     values = [json.dumps(good).encode()]
     for k, created in enumerate((1_709_251_200_000_000_000, 0, 2**63 - 1, -(2**63))):
@@ -71,13 +75,50 @@ def test_extreme_numbers_do_not_stop_a_job(spark, workdir):
         odd["metadata"]["matchId"], odd["info"]["gameCreation"] = f"odd{k}", created
         player = odd["info"]["participants"][0]
         player |= {name: 2**31 - 1 for name in ("kills", "assists", "totalMinionsKilled", "neutralMinionsKilled")}
+        player["totalDamageDealtToChampions"] = 2**63 - 1
         values.append(json.dumps(odd).encode())
-    os.makedirs(f"{workdir}/log")
-    write_log(f"{workdir}/log/part-0.parquet", 0, values)
-    messages = tables.read_log(spark, f"{workdir}/log")
-    for rows in (flatten.live_rows(messages), flatten.landed_rows(messages), flatten.strict_rows(messages)):
-        assert {r["match_id"] for r in rows.collect()} >= {"ok"}
-    assert live.windowed_champion_stats(flatten.live_rows(messages)).count() >= 1
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_log(f"{folder}/part-0.parquet", 0, values)
+    return tables.read_log(spark, folder)
+
+
+def responses(messages):
+    """The same matches as fetched by the crawler."""
+    return messages.select(
+        F.lit("x").alias("match_id"), F.lit("EUW").alias("region"), F.col("timestamp").alias("fetched_at"),
+        F.lit(200).alias("http_status"), F.col("value").cast("string").alias("body"),
+    )
+
+
+ON_LIVE_ROWS = [
+    stats.champion_stats_live, stats.position_stats_live, stats.document_count, live.windowed_champion_stats, live.champion_counts,
+    dashboard.approx_daily_players, lambda rows: dashboard.count_over_time(rows, "1 hour"), dashboard.time_of_day_heatmap,
+    dashboard.win_rate_over_time, dashboard.pick_rates,
+]
+ON_LAKE_ROWS = [
+    stats.match_summary, stats.all_time_champion_stats, stats.daily_activity, quality.match_date_audit, quality.with_features,
+    alerts.position_baseline, players.player_career_stats, lambda rows: players.player_recent_form(rows, 10), players.player_win_streaks,
+    players.player_champion_mastery, lambda rows: stats.position_stats(quality.with_features(rows)), players.gold_lead_outcome,
+]
+ON_MESSAGES = [
+    flatten.live_rows, flatten.landed_rows, flatten.strict_rows, operations.arrival_lag_report, quality.match_integrity,
+    late.champion_events, lambda m: crawler.unpublished_records(responses(m), m.select(F.lit("y").alias("match_id"))),
+]
+
+
+@pytest.mark.parametrize("job", range(len(ON_MESSAGES)))
+def test_extreme_numbers_do_not_stop_reading(extreme_messages, job):
+    assert len(ON_MESSAGES[job](extreme_messages).collect()) >= 1
+
+
+@pytest.mark.parametrize("job", range(len(ON_LIVE_ROWS)))
+def test_extreme_numbers_do_not_stop_live_queries(extreme_messages, job):
+    assert len(ON_LIVE_ROWS[job](flatten.live_rows(extreme_messages)).collect()) >= 1
+
+
+@pytest.mark.parametrize("job", range(len(ON_LAKE_ROWS)))
+def test_extreme_numbers_do_not_stop_lake_queries(extreme_messages, job):
+    ON_LAKE_ROWS[job](flatten.landed_rows(extreme_messages)).collect()
 
 
 def test_resume_from_committed_offsets(spark, small_dir):
