@@ -82,7 +82,7 @@ class KeyedTable:
         day = F.coalesce(F.col(self.day).cast("string"), F.lit("none")) if self.day else F.lit("all")
         new = new.select(F.struct(*columns).alias("new"), day.alias("_day"))
         if not self.exists(spark):
-            self._replace_days(new.select("new.*", F.col("_day").alias(STORED_DAY)))
+            self._replace_days(new.select("new.*", F.col("_day").alias(STORED_DAY)).hint("rebalance", STORED_DAY))
             return
 
         merge = f"{self.path}-merges/{time.time_ns()}"
@@ -104,7 +104,8 @@ class KeyedTable:
             F.coalesce(STORED_DAY, "_day").alias(STORED_DAY),
             changed.alias("changed"),
         )
-        merged.write.parquet(f"{merge}/rows")
+        # Each day's files get their final size here and are then taken over as they are.
+        merged.hint("rebalance", STORED_DAY).write.partitionBy(STORED_DAY).parquet(f"{merge}/rows")
         self._apply(spark, merge)
         sinks.remove(spark, merge)
 
@@ -120,11 +121,11 @@ class KeyedTable:
         return [r[0] for r in rows.select(column).distinct().collect()]
 
     def _replace_days(self, rows: DataFrame) -> None:
-        sinks.write_partitions(rows.hint("rebalance", STORED_DAY), self.path, [STORED_DAY])
+        sinks.write_partitions(rows, self.path, [STORED_DAY])
 
     def _apply(self, spark: SparkSession, merge: str) -> None:
         """Replace the days that a merge changed by its rows."""
-        schema = T.StructType().add("row", self.schema).add(STORED_DAY, "string").add("changed", "boolean")
+        schema = T.StructType().add("row", self.schema).add("changed", "boolean").add(STORED_DAY, "string")
         merged = spark.read.schema(schema).parquet(f"{merge}/rows")
         days = self._days(merged.where("changed"), STORED_DAY)
         if days:
