@@ -52,8 +52,8 @@ class Tokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self._words = texts.Remembered(self._after_space)
-        self._line_starts = texts.Remembered(lambda word: self.ids("\n") + self.ids(word), 50_000)
+        self._words = texts.Remembered(self._after_space, 50_000)
+        self._line_starts = texts.Remembered(lambda word: self.ids("\n") + self.ids(word), 10_000)
 
     def ids(self, text: str) -> bytes:
         return array("I", self._encoding.encode(text, allowed_special="all")).tobytes()

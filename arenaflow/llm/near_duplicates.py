@@ -36,6 +36,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 
+#: Bytes of text that are hashed together; working memory is about thirty times as much.
+PORTION = 500_000
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all others, one to one."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
@@ -118,7 +121,7 @@ def bands(signatures: np.ndarray, length: int) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, docs = batch.column(0), texts.as_bytes(batch.column(1).to_pylist())
-        for start, stop in texts.portions([len(d) for d in docs]):
+        for start, stop in texts.portions([len(d) for d in docs], PORTION):
             hashes, sizes = shingle_sets(docs[start:stop])
             ends = np.cumsum(sizes)
             signatures = np.zeros((len(sizes), BINS), np.uint64)
@@ -146,7 +149,7 @@ def _signed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, docs = batch.column(0), texts.as_bytes(batch.column(1).to_pylist())
-        for start, stop in texts.portions([len(d) for d in docs]):
+        for start, stop in texts.portions([len(d) for d in docs], PORTION):
             hashes, sizes = shingle_sets(docs[start:stop])
             ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
