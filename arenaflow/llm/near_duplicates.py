@@ -31,14 +31,13 @@ BINS = 256
 MISSED = 1e-5
 #: Centres of stars in each bucket.
 CENTRES = 8
+#: Bytes of text that are hashed together; working memory is about thirty times as much.
+PORTION = 500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 
-#: Bytes of text that are hashed together; working memory is about thirty times as much.
-PORTION = 500_000
-
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all others, one to one."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
@@ -164,7 +163,7 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
 
 
 def candidate_links(shared: DataFrame, centres: int = CENTRES) -> DataFrame:
-    """Pairs ``centre``, ``node`` to compare, from the result of :func:`shared_buckets`.
+    """Pairs ``centre``, ``node`` to compare, from the result of :func:`shared_buckets`, and how many buckets they share.
 
     At most ``centres`` pairs come from each member of a bucket, whatever its size.
     """
@@ -177,7 +176,33 @@ def candidate_links(shared: DataFrame, centres: int = CENTRES) -> DataFrame:
         .select("key", F.col("node").alias("centre"))
     )
     pairs = shared.join(stars, "key").where("node != centre")
-    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+    both = F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")
+    return pairs.groupBy(*both).agg(F.count_distinct("key").alias("common"))
+
+
+def of_like_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sets (``node``, ``n``) could have ``percent`` of their union in common, going by their sizes."""
+    other = sizes.select(F.col("node").alias("centre"), F.col("n").alias("m"))
+    near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return pairs.join(sizes, "node").join(other, "centre").where(near).select(*pairs.columns)
+
+
+def linked_by_stars(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Groups (``node``, ``component``) that the candidate ``pairs`` lead to.
+
+    Each member is first compared with the one other it shares most buckets with.
+    That settles nearly all members of a large family, and of the other
+    pairs only those between different groups are still compared.
+    """
+    sets = full_sets(pairs.select("node").union(pairs.select("centre")).distinct(), docs)
+    either = pairs.union(pairs.select("centre", "node", "common"))
+    best = F.max_by("centre", F.struct("common", -F.col("centre"))).alias("centre")
+    groups = components(confirmed(either.groupBy("node").agg(best), sets, percent))
+    own = pairs.join(groups, "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
+    theirs = groups.select(F.col("node").alias("centre"), "component")
+    open_pairs = own.join(theirs, "centre", "left").where(F.col("own") != F.coalesce("component", "centre"))
+    found = confirmed(open_pairs.select("node", "centre"), sets, percent)
+    return components(found.union(groups.select("node", F.col("component").alias("centre"))))
 
 
 def full_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -225,10 +250,8 @@ def remaining_links(
     return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Pairs whose full shingle sets have at least ``percent`` of their union in common."""
-    wanted = pairs.select("node").union(pairs.select("centre")).distinct()
-    sets = full_sets(wanted, docs)
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Pairs whose full shingle sets, as :func:`full_sets` gives them, have at least ``percent`` of their union in common."""
     other = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("other"))
     shared = F.size(F.array_intersect("shingles", "other"))
     union = F.size("shingles") + F.size("other") - F.col("shared")
@@ -275,11 +298,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT, centres: in
     distinct = full.groupBy(*same).agg(F.min("doc_id").alias("node"))
     keys = full.join(distinct.select("node"), full["doc_id"] == F.col("node"), "left_semi")
     shared = shared_buckets(keys.select(F.col("doc_id").alias("node"), "bands"))
-    pairs = texts.saved(candidate_links(shared, centres), "candidates")
-    groups = components(confirmed(pairs, docs, percent))
+    sizes = keys.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"))
+    pairs = texts.saved(of_like_size(candidate_links(shared, centres), sizes, percent), "candidates")
+    groups = linked_by_stars(pairs, docs, percent)
     rest = texts.saved(remaining_links(shared, groups, docs, percent, centres), "remaining-candidates")
     if not rest.isEmpty():
-        found = confirmed(rest, docs, percent)
+        found = confirmed(rest, full_sets(rest.select("node").union(rest.select("centre")).distinct(), docs), percent)
         groups = components(found.union(groups.select("node", F.col("component").alias("centre"))))
     of_set = distinct.join(groups, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     found = signed.drop("bands").join(of_set, list(same), "left")
