@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenaflow import schemas
-from arenaflow.operators import dashboard, flatten, landing, objectives, operations, players, quality, reconcile, stats
-from arenaflow.plans import crawler, etl, models, strength
+from arenaflow.operators import (
+    accounts, dashboard, flatten, landing, objectives, operations, players, quality, reconcile, sittings, stats,
+)
+from arenaflow.plans import crawler, drift, etl, models, strength
 from arenaflow.sources import compaction, sinks, stores, tables
 from arenaflow.streaming import alerts, backlog, index, ingest, late, live, refresh
 
@@ -478,6 +480,11 @@ def all_time_champion_stats(spark: SparkSession, d: str) -> DataFrame:
     return stats.all_time_champion_stats(_lake(spark, d))
 
 
+def current_champion_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Champion statistics up to now: the lake together with matches that have not reached it yet."""
+    return stats.current_champion_stats(_lake(spark, d), _messages(spark, d))
+
+
 def gold_percentiles_by_position(spark: SparkSession, d: str) -> DataFrame:
     """Approximate median and 90th percentile of gold per minute by position."""
     return stats.gold_percentiles_by_position(quality.with_features(quality.clean(_lake(spark, d))))
@@ -513,6 +520,16 @@ def player_win_streaks(spark: SparkSession, d: str) -> DataFrame:
     return players.player_win_streaks(_distinct_clean(spark, d))
 
 
+def player_sittings(spark: SparkSession, d: str) -> DataFrame:
+    """Games that players played in one go, without a break of more than half an hour."""
+    return sittings.player_sittings(_distinct_clean(spark, d))
+
+
+def player_names(spark: SparkSession, d: str) -> DataFrame:
+    """The names each account has played under, and which one is current."""
+    return accounts.player_names(accounts.match_documents(_messages(spark, d), tables.read_table(spark, d, "api_responses")))
+
+
 def player_champion_mastery(spark: SparkSession, d: str) -> DataFrame:
     """Per player and champion: games, wins, win rate, KDA and the champion's rank."""
     return players.player_champion_mastery(_distinct_clean(spark, d))
@@ -712,3 +729,13 @@ def feature_importance(spark: SparkSession, d: str) -> DataFrame:
     split, forest = _forest(spark, d, run)
     split.unpersist()
     return models.feature_importance(forest, spark)
+
+
+def model_selection(spark: SparkSession, d: str) -> DataFrame:
+    """The logistic and the forest model compared on the same unseen matches; the better one is saved."""
+    return models.select_model(_lake(spark, d), f"{_run(spark, 'model_selection')}/model", SPLIT_SEED, 0.3)
+
+
+def scoring_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Per day and feature, how far submitted stat lines have moved from the training data."""
+    return drift.scoring_drift(tables.read_table(spark, d, "scoring_cases"), _lake(spark, d))

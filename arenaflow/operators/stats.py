@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenaflow import schemas
 from arenaflow.functions import metrics as M
-from arenaflow.operators import quality
+from arenaflow.operators import flatten, quality
 
 
 def _r2(c: Column) -> Column:
@@ -66,6 +67,32 @@ def all_time_champion_stats(lake: DataFrame) -> DataFrame:
     return champion_stats(rows)
 
 
+def current_champion_stats(lake: DataFrame, messages: DataFrame) -> DataFrame:
+    """All-time champion statistics up to now: the lake, and matches of the topic that have not reached it.
+
+    ``live_games`` counts participants that only the topic holds; one that both hold counts as landed.
+    Rates and means are not rounded.  A message has landed when the lake names its partition and offset.
+    """
+    landed = lake.select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")).distinct()
+    waiting = flatten.landed_rows(messages.join(landed, ["partition", "offset"], "left_anti"))
+    content = [*schemas.CONTENT_COLUMNS]
+    both = quality.clean(lake).select(*content, F.lit(False).alias("live")).unionByName(
+        quality.clean(waiting).select(*content, F.lit(True).alias("live"))
+    )
+    once = both.groupBy(*content).agg(F.min("live").alias("live"))
+    return quality.with_features(once).groupBy("champion_name").agg(
+        F.count(F.lit(1)).alias("games_played"),
+        F.count_if("live").alias("live_games"),
+        F.try_divide(F.count_if("win") * F.lit(100.0), F.count("win")).alias("win_rate"),
+        M.exact_mean_int("kills").alias("avg_kills"),
+        M.exact_mean_int("deaths").alias("avg_deaths"),
+        M.exact_mean_int("assists").alias("avg_assists"),
+        M.exact_mean_2dp("kda_calculated").alias("avg_kda"),
+        M.exact_mean_2dp("gold_per_minute").alias("avg_gpm"),
+        M.exact_mean_2dp("damage_per_minute").alias("avg_dpm"),
+    )
+
+
 #: Team totals of ``match_summary`` for the newest ingest date, in DuckDB SQL over the raw
 #: lake table (everything but the run-time ``created_at`` column).
 MATCH_TEAM_TOTALS_SQL = """

@@ -12,6 +12,8 @@ distributed: no table rows pass through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -215,8 +217,8 @@ def _code(rows: DataFrame, column: str) -> Column:
     return (F.array_position(names, F.col(column)) - 1).cast("int")
 
 
-def extended_features(lake: DataFrame) -> DataFrame:
-    """Richer per-participant model features (each landed participant once).
+def extended_features(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Richer per-participant model features (each landed participant once), with the lake's columns ``keep``.
 
     ``avg_kills``, ``avg_deaths`` and ``avg_assists`` cover the same player's
     strictly earlier games by (match time, match id), 0 when there are none.
@@ -250,6 +252,7 @@ def extended_features(lake: DataFrame) -> DataFrame:
         "cs_per_minute",
         "vision_score",
         F.col("win").cast("double").alias("label"),
+        *keep,
     )
 
 
@@ -316,3 +319,41 @@ def classifier_metrics(scored: DataFrame, model_name: str) -> DataFrame:
             F.lit(auc).cast("double").alias("roc_auc"),
         )
     )
+
+
+def roc_auc(scored: DataFrame) -> float | None:
+    """Chance that a won row gets a higher win probability than a lost one, ties counting half; null without both."""
+    classes = scored.agg(F.count_distinct("label")).first()[0]
+    if classes < 2:
+        return None
+    # No bins: every distinct probability is a threshold.
+    return BinaryClassificationEvaluator(rawPredictionCol="win_probability", labelCol="label", numBins=0).evaluate(scored)
+
+
+def select_model(lake: DataFrame, path: str, seed: int = 42, test_share: float = 0.3) -> DataFrame:
+    """Fit the logistic and the forest model on the same matches, compare them on the others, save the better one.
+
+    Matches are drawn whole: players of one match share its result, so a match on both sides would
+    give it away.  The model that ranks unseen rows better is saved to ``path``, the logistic one where
+    they rank alike or cannot be compared.  Fails when there are no training rows.
+    """
+    rows = complete_rows(extended_features(lake, BASE_FEATURES), EXTENDED_FEATURES)
+    split = rows.withColumn("test", split_flag(["match_id"], seed, test_share)).persist()
+    try:
+        train, test = require_rows(split.where("not test")), split.where("test")
+        fitted = {
+            "logistic": (fit_logistic(train.select(*BASE_FEATURES, "label")), BASE_FEATURES),
+            "forest": (forest_pipeline().fit(train), EXTENDED_FEATURES),
+        }
+        scored = {name: win_probability(model, test, features) for name, (model, features) in fitted.items()}
+        quality_of = {name: (accuracy_report(s).first()["accuracy"], roc_auc(s)) for name, s in scored.items()}
+        sizes = (train.count(), test.count())
+    finally:
+        split.unpersist()
+    better = "forest" if (quality_of["forest"][1] or 0.0) > (quality_of["logistic"][1] or 0.0) else "logistic"
+    fitted[better][0].write().save(path)
+    # Two rows of figures, one for each model.
+    return lake.sparkSession.createDataFrame(
+        [(name, *sizes, *figures, name == better) for name, figures in quality_of.items()],
+        "model string, n_train bigint, n_test bigint, accuracy double, roc_auc double, chosen boolean",
+    )
