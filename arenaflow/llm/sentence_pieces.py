@@ -8,6 +8,7 @@ the best score of that position.  The best path gives the ids.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,14 @@ UNKNOWN_PENALTY = 10.0
 UNUSABLE = -1e8
 
 
+def _automaton(pieces: list[tuple[int, str, float]]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for i, piece, score in pieces:
+        automaton.add_word(piece, (len(piece), score, i))
+    automaton.make_automaton()
+    return automaton
+
+
 class Pieces:
     """A vocabulary of scored pieces with byte fallback.
 
@@ -36,16 +45,13 @@ class Pieces:
     and so is a literal :data:`SPACE`; decoding therefore gives back every text.
     Where no usable piece holds a space after its first character, the best path
     passes through the start of every word, so words are encoded one by one and
-    remembered.
+    remembered.  Pieces that shorter ones spell out at a better score are on no best
+    path, so the automaton leaves them out.
     """
 
     def __init__(self, pieces: list[tuple[int, str, float]], byte_ids: list[int]):
         self._byte_ids = byte_ids
         usable = [(i, p, s) for i, p, s in pieces if s > UNUSABLE]
-        self._automaton = ahocorasick.Automaton()
-        for i, piece, score in usable:
-            self._automaton.add_word(piece, (len(piece), score, i))
-        self._automaton.make_automaton()
         self._unknown = (1, min(s for _, _, s in usable) - UNKNOWN_PENALTY, -1)
         self.by_word = not any(SPACE in p[1:] for _, p, _ in usable)
         size = max([*byte_ids, *(i for i, _, _ in pieces)]) + 1
@@ -56,6 +62,8 @@ class Pieces:
             self._bytes[i] = bytes([value])
         self._chars = set("".join(p for _, p, _ in usable))
         self._single = {p for _, p, _ in usable if len(p) == 1}
+        self._automaton = _automaton(usable)
+        self._automaton = _automaton([u for u in usable if self.path(u[1].replace(SPACE, " ")) == [u[0]]])
         self._words = texts.Remembered(self._after_space)
         self._line_starts = texts.Remembered(lambda word: self._path("\n" + word), 50_000)
 
@@ -76,7 +84,7 @@ class Pieces:
         return b"".join([self._words[first], *map(self._line_starts.__getitem__, more)])
 
     def _path(self, text: str) -> bytes:
-        return np.array(self.path(text), np.int32).tobytes()
+        return array("i", self.path(text)).tobytes()
 
     def path(self, text: str) -> list[int]:
         """Ids of the best path through ``text``.
@@ -88,15 +96,21 @@ class Pieces:
         shown = text.replace(SPACE, "\uffff").replace(" ", SPACE)
         best = [0.0] + [-np.inf] * len(shown)
         last = [self._unknown] * len(best)
-        gaps = not self._single.issuperset(shown)
+        # An unknown character costs more than any piece, so only characters without one need a bridge.
+        if shown[:1] not in self._single:
+            self._bridge(best, last, 0, min(1, len(shown)))
+        gaps = not self._single.issuperset(shown[1:])
         ready = 0
-        for end, piece in self._automaton.iter(shown):
+        for at, piece in self._automaton.iter(shown):
             if gaps:
-                self._bridge(best, last, ready, end)
-                ready = end
-            score = best[end + 1 - piece[0]] + piece[1]
-            if score > best[end + 1]:
-                best[end + 1], last[end + 1] = score, piece
+                self._bridge(best, last, ready, at)
+                ready = at
+            length, gain, _ = piece
+            at += 1
+            score = best[at - length] + gain
+            if score > best[at]:
+                best[at] = score
+                last[at] = piece
         if gaps:
             self._bridge(best, last, ready, len(shown))
         out: list[int] = []
