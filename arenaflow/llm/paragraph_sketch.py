@@ -129,6 +129,16 @@ def peel(cells: Column, width: Column | int = WIDTH, rounds: int = 12) -> Column
     return F.aggregate(turns, start, step, lambda s: F.when(F.forall(s["cells"], empty), s["found"]))
 
 
+def told_apart(one: Column, other: Column) -> Column:
+    """How many digests only one of two sketches of :data:`WIDTH` holds, or null where they differ in too many.
+
+    Differing digests fill cells, so cells that stay empty tell whether taking them out can succeed.
+    """
+    is_empty = lambda c: (c["n"] == 0) & (c["digest"] == 0) & (c["check"] == 0)
+    hopeful = lambda cells: F.size(F.filter(cells, is_empty)) >= TABLES * WIDTH / 6
+    return _let(subtract(one, other), lambda cells: F.when(hopeful(cells), F.array_size(peel(cells))))
+
+
 def differing(one: Column, other: Column) -> Column:
     """How many digests only one of two paragraph lists holds, by sketches that grow until they can be peeled.
 
@@ -141,7 +151,7 @@ def differing(one: Column, other: Column) -> Column:
     def attempt(a: Column, b: Column) -> Callable[[Column, Column], Column]:
         def larger(found: Column, k: Column) -> Column:
             width = (F.lit(GROUP) * F.pow(F.lit(GROWTH), k)).cast("long")
-            return F.coalesce(found, F.size(peel(subtract(sketch(a, width), sketch(b, width)), width)))
+            return F.coalesce(found, F.array_size(peel(subtract(sketch(a, width), sketch(b, width)), width)))
 
         return larger
 
@@ -168,11 +178,14 @@ def differing(one: Column, other: Column) -> Column:
     return _let(F.struct(one.alias("one"), other.alias("other"), parts.alias("parts")), counted)
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """Shared paragraphs as a part of all paragraphs of two lists: 1 for equal lists, two empty ones included."""
+def likeness(one: Column, other: Column, apart: Column | None = None) -> Column:
+    """Shared paragraphs as a part of all paragraphs of two lists: 1 for equal lists, two empty ones included.
+
+    ``apart`` is the number that only one list holds, where it is known already.
+    """
     total = F.size(one) + F.size(other)
-    shared = _let(differing(one, other), lambda apart: (total - apart) / (total + apart))
-    return F.when(total == 0, 1.0).otherwise(shared)
+    found = differing(one, other) if apart is None else F.coalesce(apart, differing(one, other))
+    return F.when(total == 0, 1.0).otherwise(_let(found, lambda apart: (total - apart) / (total + apart)))
 
 
 def written(cells: Column) -> Column:
@@ -181,24 +194,32 @@ def written(cells: Column) -> Column:
     return F.array_join(F.transform(cells, cell), " ")
 
 
+def fingerprinted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``digests`` of the pieces of ``text`` and their ``sketch``.  A null text counts as empty."""
+    return docs.withColumn("digests", paragraph_digests(texts.whole_text())).withColumn("sketch", sketch(F.col("digests")))
+
+
 def compare_versions(versions: DataFrame) -> DataFrame:
-    """Fingerprints and likeness for rows of ``doc_id``, ``text``, ``edited`` and ``next``.
+    """Fingerprints and likeness for rows of ``doc_id``, ``text``, ``edited`` and the ``next`` document.
 
-    Null texts count as empty.  Each row stands for itself, repeated ones too.
+    ``digests`` and ``sketch`` come from :func:`fingerprinted`, and ``next`` is a struct of those of
+    the next document, so each text is digested once.  Fingerprints are compared as they are
+    published; only where they differ in too much are larger sketches made of the digests.  Null
+    texts count as empty.  Each row stands for itself, repeated ones too.
     """
-    names = ("text", "edited", "next")
-    digests = versions.select(
+    edited = versions.withColumn("edited_digests", paragraph_digests(texts.whole_text("edited"))).withColumn(
+        "edited_sketch", sketch(F.col("edited_digests"))
+    )
+
+    def likeness_to(digests: str, cells: str) -> Column:
+        return likeness(F.col("digests"), F.col(digests), told_apart(F.col("sketch"), F.col(cells)))
+
+    return edited.select(
         "doc_id",
         F.length(texts.whole_text()).cast("long").alias("n_chars"),
         F.sha2(texts.whole_text("edited").cast("binary"), 256).alias("edited_sha256"),
-        *[paragraph_digests(texts.whole_text(n)).alias(n) for n in names],
-    )
-    return digests.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        written(sketch(F.col("text"))).alias("fingerprint"),
-        written(sketch(F.col("edited"))).alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next")).alias("near_next"),
+        written(F.col("sketch")).alias("fingerprint"),
+        written(F.col("edited_sketch")).alias("edited_fingerprint"),
+        likeness_to("edited_digests", "edited_sketch").alias("near_edited"),
+        likeness_to("next.digests", "next.sketch").alias("near_next"),
     )

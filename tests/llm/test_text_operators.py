@@ -128,11 +128,29 @@ def test_an_unchanged_half_is_found_without_punctuation(spark):
     assert all(0 < r["start"] < 1 for r in found) and all(0 < r["end"] < 1 for r in found[1:])
 
 
+def with_next(docs, text):
+    """Every document beside itself as the edited text and ``text`` as the next document."""
+    following = paragraph_sketch.fingerprinted(docs.limit(1).select(F.lit(text).cast("string").alias("text")))
+    return paragraph_sketch.fingerprinted(docs).withColumn("edited", F.col("text")).crossJoin(following.select(F.struct("digests", "sketch").alias("next")))
+
+
 def test_sketch_of_odd_texts(odd_documents, no_documents):
-    versions = odd_documents.withColumns({"edited": F.col("text"), "next": F.lit(None).cast("string")})
-    rows = paragraph_sketch.compare_versions(versions).collect()
+    rows = paragraph_sketch.compare_versions(with_next(odd_documents, None)).collect()
     assert len(rows) == 11 and all(r["near_edited"] == 1 for r in rows)
-    assert by_id(paragraph_sketch.compare_versions(versions))[5]["near_next"] == 0
+    assert by_id(paragraph_sketch.compare_versions(with_next(odd_documents, None)))[5]["near_next"] == 0
+    assert paragraph_sketch.compare_versions(with_next(no_documents, None)).count() == 0
+
+
+def test_published_sketches_tell_small_differences_by_themselves(spark):
+    rng = random.Random(2)
+    rows = []
+    for apart in (0, 1, 3, 6, 200):
+        shared = [f"line {rng.random()}" for _ in range(100)]
+        rows.append(("\n".join(shared), "\n".join(shared + [f"more {rng.random()}" for _ in range(apart)]), apart))
+    cells = lambda name: paragraph_sketch.sketch(paragraph_sketch.paragraph_digests(F.col(name)))
+    df = spark.createDataFrame(rows, "a string, b string, apart int")
+    found = df.select("apart", paragraph_sketch.told_apart(cells("a"), cells("b")).alias("found")).collect()
+    assert [r["found"] for r in found] == [0, 1, 3, 6, None]
 
 
 def groups_by_brute_force(docs):
