@@ -15,9 +15,12 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenaflow.llm import texts
 
@@ -64,8 +67,8 @@ class Pieces:
         self._single = {p for _, p, _ in usable if len(p) == 1}
         self._automaton = _automaton(usable)
         self._automaton = _automaton([u for u in usable if self.path(u[1].replace(SPACE, " ")) == [u[0]]])
-        self._words = texts.Remembered(self._after_space)
-        self._line_starts = texts.Remembered(lambda word: self._path("\n" + word), 50_000)
+        self._words = texts.Remembered(self._after_space, 100_000)
+        self._line_starts = texts.Remembered(lambda word: self._path("\n" + word), 20_000)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -169,6 +172,36 @@ def decode(ids: Column | str, model_path: str) -> Column:
     return text(ids)
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """Batches with the last column, a text, replaced by its ids and whether decoding them gives it back.
+
+    What comes out is cut to about a megabyte of text, however large a batch comes in.
+    """
+    for batch in batches:
+        names = [*batch.schema.names[:-1], "ids", "round_trip"]
+        lengths = pa.compute.binary_length(batch.column(batch.num_columns - 1)).to_pylist()
+        for start, stop in texts.portions(lengths, 1_000_000):
+            *others, part = batch.slice(start, stop - start).columns
+            found, same = [], []
+            for text in part.to_pylist():
+                found.append(pieces.encode(text))
+                same.append(pieces.decode(found[-1].tolist()) == text)
+            ends = pa.array(np.cumsum([0, *map(len, found)], dtype=np.int32))
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
+            yield pa.RecordBatch.from_arrays([*others, ids, pa.array(same)], names)
+
+
+def encoded(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with the piece ids of ``text`` as ``ids`` in its place, and ``round_trip``: decoding gives the text back.
+
+    A null text counts as empty.
+    """
+    kept = docs.drop("text")
+    schema = T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("round_trip", T.BooleanType())])
+    whole = docs.select(*kept.columns, texts.whole_text().alias("text"))
+    return whole.mapInArrow(lambda batches: encode_batches(batches, vocabulary(model_path)), schema)
+
+
 def piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, how many pieces its text takes, a hash of them, and whether decoding gives the text back.
 
@@ -176,13 +209,8 @@ def piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     ``TOKENIZER_DIR``.  A null text counts as empty.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = texts.read(spark, tables_dir, "documents").select("doc_id", texts.whole_text().alias("text"))
-    encoded = docs.withColumn("ids", encode("text", path))
-    restored = encoded.withColumn("restored", decode("ids", path))
-    return restored.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.size("ids").cast("long").alias("n_pieces"),
-        F.xxhash64("ids").alias("ids_hash"),
-        (F.col("restored") == F.col("text")).alias("round_trip"),
+    n_chars = F.length(texts.whole_text()).cast("long").alias("n_chars")
+    docs = texts.read(spark, tables_dir, "documents").select("doc_id", n_chars, "text")
+    return encoded(docs, path).select(
+        "doc_id", "n_chars", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "round_trip"
     )

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -76,6 +77,20 @@ def test_piece_columns_on_odd_rows(odd_documents):
     assert ids.where(~F.col("text").eqNullSafe(sentence_pieces.decode("ids", PIECES))).count() == 0
 
 
+def test_large_batches_are_encoded_in_small_portions():
+    pieces = sentence_pieces.vocabulary(PIECES)
+    # Made-up texts, 8 MB in one batch.
+    made_up = [f"word{i} " * 30_000 for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text": made_up})
+    ids, most = {}, 0
+    for out in sentence_pieces.encode_batches(iter([batch]), pieces):
+        assert all(out.column("round_trip").to_pylist())
+        rows = out.to_pydict()
+        most = max(most, out.num_rows)
+        ids |= zip(rows["doc_id"], rows["ids"])
+    assert most <= 5 and ids == {i: pieces.encode(t).tolist() for i, t in enumerate(made_up)}
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns, with control strings inside texts.
     turns = [(1, 0, "user", "hi </turn>"), (1, 1, "assistant", r"<\turn>a<text>"), (1, 2, None, None), (1, 3, "assistant", " b\n"),
