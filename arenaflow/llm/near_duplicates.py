@@ -33,6 +33,8 @@ MISSED = 1e-5
 CENTRES = 8
 #: Bytes of text that are hashed together; working memory is about thirty times as much.
 PORTION = 500_000
+#: Bits of the bitmap that picks documents by id.
+PICKING_BITS = 1 << 24
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -205,9 +207,25 @@ def linked_by_stars(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFram
     return components(found.union(groups.select("node", F.col("component").alias("centre"))))
 
 
+def picked(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Id as ``node`` and ``text`` of all documents in ``nodes``, and of a few others whose ids hash alike.
+
+    A join would shuffle the texts of all documents to find these.  Instead a
+    bitmap of the hashed ids, of fixed size, goes to where the texts are read.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(PICKING_BITS))
+    word, within = F.shiftright(bit, 6), (bit % 64).cast("int")
+    blank = docs.sparkSession.range(PICKING_BITS // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    wanted = nodes.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), within).alias("bits"))
+    words = blank.union(wanted).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.select(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    rows = docs.select(F.col("doc_id").alias("node"), "text")
+    return rows.where(F.col("node").isNotNull() & (F.getbit(F.get(bitmap, word.cast("int")), within) == 1))
+
+
 def full_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The whole shingle set of each ``node``, saved because it is read more than once."""
-    chosen = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    """The whole shingle set of each ``node``, and of a few other documents, saved because it is read more than once."""
+    chosen = picked(docs, nodes)
     return texts.saved(chosen.mapInArrow(_sets, "node long, shingles array<long>"), "shingle-sets")
 
 
@@ -227,6 +245,7 @@ def remaining_links(
     members = shared.where(F.col("size") > centres + 1).join(groups, "node", "left").select("key", "node", group)
     mixed = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     unsettled = texts.saved(members.join(mixed, "key", "left_semi").select("node", "component").distinct(), "unsettled")
+    # Sets of other documents only add to the counts that order the shingles; the join with ``unsettled`` drops them.
     sets = full_sets(unsettled, docs).withColumn("text", F.xxhash64("shingles")).withColumn("n", F.size("shingles"))
     dealt = sets.select("node", "text", "n", F.explode("shingles").alias("key"))
     common = dealt.groupBy("key").agg(F.count("*").alias("texts"))

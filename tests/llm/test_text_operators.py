@@ -276,3 +276,16 @@ def test_quality_of_unseen_documents(spark, small_dir, odd_documents, no_documen
     model = web_quality.train(no_documents, no_labels)
     values = [r[0] for r in odd_documents.select(web_quality.quality_score(model)).collect()]
     assert len(values) == 11 and all(0 <= v <= 1 for v in values)
+
+
+def test_documents_are_picked_where_they_are_read(spark, monkeypatch):
+    """Without a join, which would shuffle every text of a large table."""
+    docs = spark.range(-500, 500).selectExpr("id doc_id", "concat_ws(' ', 'a b c d e', id) text")
+    docs = docs.union(spark.sql("SELECT CAST(NULL AS long), 'no id'"))
+    wanted = [-500, -64, -1, 0, 63, 64, 499]
+    plans = []
+    monkeypatch.setattr(texts, "saved", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or df)
+    found = near_duplicates.full_sets(spark.createDataFrame([(i,) for i in wanted], "node long"), docs)
+    sizes = {r["node"]: len(r["shingles"]) for r in found.collect()}
+    assert all(sizes[i] == 2 for i in wanted) and len(sizes) < 20
+    assert len(plans) == 1 and "Join" not in plans[0]
