@@ -1,4 +1,4 @@
-"""Win-prediction models on MLlib.
+"""Win-prediction models.
 
 * A logistic regression on four raw stat features (kills, deaths, assists,
   gold), fitted on cleaned participant rows and saved as a ``PipelineModel``.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from arenaflow.functions import metrics as M
 from arenaflow.operators import quality, sequences
+from arenaflow.plans.forest import Forest
 
 BASE_FEATURES = ["kills", "deaths", "assists", "gold_earned"]
 EXTENDED_FEATURES = [
@@ -263,21 +264,13 @@ def complete_rows(rows: DataFrame, features: list[str]) -> DataFrame:
     return rows.where(cond)
 
 
-def forest_pipeline(num_trees: int = 100, max_depth: int = 10, seed: int = 42, node_memory_mb: int = 1024) -> Pipeline:
-    """Random forest on the extended features.
+def forest_pipeline(num_trees: int = 100, max_depth: int = 10, seed: int = 42) -> Pipeline:
+    """Random forest on the extended features; nodes of fewer than five rows are not split.
 
-    Trees grow level by level, one pass over the data per group of nodes;
-    ``node_memory_mb`` sets how many node statistics one pass may gather
-    (more per pass means fewer passes), and node ids are cached between
-    passes.  MLlib has no minimum row count for splitting a node;
-    ``minInstancesPerNode`` (a minimum per child) is left at its default.
+    MLlib's own forest keeps two numbers for every row and tree, which do not
+    fit in memory for large tables, so :mod:`arenaflow.plans.forest` grows the trees.
     """
-    assembler = VectorAssembler(inputCols=EXTENDED_FEATURES, outputCol="features")
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed,
-        maxMemoryInMB=node_memory_mb, cacheNodeIds=True,
-    )
-    return Pipeline(stages=[assembler, forest])
+    return Pipeline(stages=[Forest(featureCols=EXTENDED_FEATURES, labelCol="label", numTrees=num_trees, maxDepth=max_depth, seed=seed)])
 
 
 def feature_importance(model: PipelineModel, spark: SparkSession) -> DataFrame:
